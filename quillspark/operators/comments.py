@@ -154,3 +154,26 @@ def service_comments(clean: DataFrame, declarations: DataFrame, service_name: st
     return (docs.join(team_names(declarations), "team_id", "left")
             .select("team_name", publish_year("publish_on").alias("year"), "comment")
             .distinct())
+
+
+def approx_distinct_teams(declarations: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct teams per (service, year) from mergeable HLL sketches.
+
+    Each task builds partial sketches, so only sketches (not team ids) cross the shuffle;
+    at small cardinalities the sketch keeps exact coupons.
+    """
+    return (declarations.select("service_name", "team_id",
+                                publish_year("publish_on").alias("year"))
+            .groupBy("service_name", "year")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("team_id", lg_config_k))
+                 .cast("long").alias("n_teams")))
+
+
+def approx_word_count_quantiles(docs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of word counts per service (rank error at most
+    1/accuracy of the service's documents), with the exact document count."""
+    q = F.percentile_approx(word_count("pr_risk_comments"), [0.5, 0.9], accuracy)
+    return (docs.groupBy("service_name")
+            .agg(F.count(F.lit(1)).alias("n_documents"), q.alias("_q"))
+            .select("service_name", "n_documents", F.col("_q")[0].cast("int").alias("p50"),
+                    F.col("_q")[1].cast("int").alias("p90")))

@@ -413,3 +413,13 @@ def vector_neighbours(spark, tables_dir):
 
 def vector_group_centroids(spark, tables_dir):
     return S.vector_group_centroids(Tables(spark, tables_dir).embeddings)
+
+
+# --- approximate profiles -------------------------------------------------------------------
+
+def approx_distinct_teams(spark, tables_dir):
+    return C.approx_distinct_teams(Tables(spark, tables_dir).declarations)
+
+
+def approx_word_count_quantiles(spark, tables_dir):
+    return C.approx_word_count_quantiles(Tables(spark, tables_dir).docs)
