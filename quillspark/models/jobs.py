@@ -277,8 +277,7 @@ def _word_vectors(t: Tables) -> DataFrame:
     spark = t.spark
     path = _models_dir(spark, "word2vec")
     tokens = V.training_tokens(t.clean, t.stop_words)
-    model = V.fit_word2vec(tokens, VECTOR_DIM, VECTOR_WINDOW, VECTOR_MIN_COUNT, VECTOR_SEED,
-                           partitions=max(1, spark.sparkContext.defaultParallelism))
+    model = V.fit_word2vec(tokens, VECTOR_DIM, VECTOR_WINDOW, VECTOR_MIN_COUNT, VECTOR_SEED)
     model.write().overwrite().save(os.path.join(path, "model"))
     V.vector_table(model).write.mode("overwrite").parquet(os.path.join(path, "vectors"))
     return spark.read.parquet(os.path.join(path, "vectors"))

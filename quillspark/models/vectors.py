@@ -17,11 +17,31 @@ def training_tokens(clean: DataFrame, stop_words: DataFrame) -> DataFrame:
     return remove_words(docs, "tokens", stop_set(stop_words), "doc_id").select("doc_id", "tokens")
 
 
+# Tokens one training task takes. Word2Vec's training order (and so its vectors) is fixed
+# only when it reads a single ordered partition; corpora up to this size train that way and
+# are exactly reproducible, larger ones are spread over ceil(tokens / this) tasks.
+TOKENS_PER_TASK = 5_000_000
+
+
+def training_partitions(tokens: DataFrame, per_task: int = TOKENS_PER_TASK) -> int:
+    """Number of Word2Vec training partitions for the corpus size."""
+    n = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    return max(1, -(-int(n) // per_task))
+
+
 def fit_word2vec(tokens: DataFrame, dim: int = 50, window: int = 5, min_count: int = 5,
-                 seed: int = 42, partitions: int = 1, max_iter: int = 1) -> Word2VecModel:
-    """Skip-gram vectors. Input is repartitioned by doc_id so that, for a fixed ``partitions``,
-    the same input and seed give the same vectors whatever the source layout."""
-    stable = tokens.repartition(partitions, "doc_id").sortWithinPartitions("doc_id")
+                 seed: int = 42, partitions: int | None = None,
+                 max_iter: int = 1) -> Word2VecModel:
+    """Skip-gram vectors over (doc_id, tokens) rows.
+
+    Rows are put in doc_id order; with one partition the same input and seed give the same
+    vectors whatever the source layout. ``partitions`` defaults to ``training_partitions``.
+    """
+    partitions = partitions or training_partitions(tokens)
+    if partitions == 1:
+        stable = tokens.repartitionByRange(1, "doc_id").sortWithinPartitions("doc_id")
+    else:
+        stable = tokens.repartition(partitions, "doc_id").sortWithinPartitions("doc_id")
     w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=seed,
                    numPartitions=partitions, maxIter=max_iter, inputCol="tokens",
                    outputCol="_v")

@@ -96,7 +96,7 @@ def test_word_vectors_reproducible(spark):
     clean = clean.withColumn("doc_id", F.monotonically_increasing_id())
     stop = spark.createDataFrame([("the", "general")], "word string, list_name string")
     tokens = V.training_tokens(clean, stop)
-    a = {r.word: r.vector for r in V.vector_table(V.fit_word2vec(tokens, 8, 2, 1, 5, 2)).collect()}
-    b = {r.word: r.vector for r in V.vector_table(V.fit_word2vec(tokens, 8, 2, 1, 5, 2)).collect()}
+    a = {r.word: r.vector for r in V.vector_table(V.fit_word2vec(tokens, 8, 2, 1, 5)).collect()}
+    b = {r.word: r.vector for r in V.vector_table(V.fit_word2vec(tokens, 8, 2, 1, 5)).collect()}
     assert set(a) == {"wait", "delay", "queue", "staff", "nurse", "rota"}
     assert all(a[w] == pytest.approx(b[w], abs=1e-9) for w in a)
