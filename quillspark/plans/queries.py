@@ -8,6 +8,9 @@ default parameters. The reporting queries use the deterministic programme-of-car
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from quillspark.operators import comments as C
@@ -44,21 +47,26 @@ class Tables:
         setattr(self, name, df)
         return df
 
-    @property
+    @cached_property
     def docs(self) -> DataFrame:
         return C.distinct_comments(self.declarations)
 
-    @property
+    # The clean documents, the matrix and the labelled comments feed several branches of
+    # most queries (and their scalar statistics); they are persisted (memory, spilling to
+    # disk) so each is computed once. Spark's cache manager matches equal plans, so queries
+    # over the same folder share one copy.
+    @cached_property
     def clean(self) -> DataFrame:
-        return C.risk_comments(self.docs, self.boilerplate)
+        return C.risk_comments(self.docs, self.boilerplate).persist(StorageLevel.MEMORY_AND_DISK)
 
-    @property
+    @cached_property
     def dtm(self) -> DataFrame:
-        return M.build_dtm(self.clean, self.stop_words, self.place_names)
+        return M.build_dtm(self.clean, self.stop_words, self.place_names).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
-    @property
+    @cached_property
     def labelled(self) -> DataFrame:
-        return P.labelled_comments(self.declarations)
+        return P.labelled_comments(self.declarations).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _seed(t: Tables) -> tuple[DataFrame, DataFrame]:
