@@ -6,6 +6,7 @@ tables are saved under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime
+import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,7 +25,7 @@ from quillspark.operators import similarity as S
 from quillspark.operators import tokens as K
 from quillspark.operators import topics as T
 from quillspark.plans.queries import DEFAULT_POC, Tables
-from quillspark.session import shared_dir
+from quillspark.session import path_exists, shared_dir
 
 # Batch topic model: 40 topics on uni- and bigrams, as published by the dashboards.
 BATCH_K = 40
@@ -63,8 +64,11 @@ VECTOR_SEED = 42
 DEFAULT_WORD = "delays"
 
 
-def _models_dir(spark, *parts: str) -> str:
-    return os.path.join(shared_dir(spark), "models", *parts)
+def _models_dir(spark, tables_dir: str, *parts: str) -> str:
+    """Folder of a model of the tables in ``tables_dir`` (keyed by a digest of the path, so
+    models of different table folders never mix)."""
+    key = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "models", key, *parts)
 
 
 def _fit_tables(dtm: DataFrame, k: int, doc_prior: float, word_prior: float, seed: int,
@@ -95,7 +99,7 @@ def fit_topic_model(spark, tables_dir, k: int = BATCH_K):
     """Fit k topics on the document-term matrix; save model, tables and quality under k."""
     t = Tables(spark, tables_dir)
     dtm = t.dtm.cache()
-    path = _models_dir(spark, "topic_model", f"k={k}")
+    path = _models_dir(spark, tables_dir, "topic_model", f"k={k}")
     tables = _fit_tables(dtm, k, BATCH_DOC_PRIOR, BATCH_WORD_PRIOR, BATCH_SEED,
                          BATCH_ITERATIONS, path)
     coherence, r2 = _quality(dtm, tables, k)
@@ -112,7 +116,7 @@ def topic_k_sweep(spark, tables_dir):
                       ngrams=1).cache()
 
     def one(k: int):
-        path = _models_dir(spark, "k_sweep", f"k={k}")
+        path = _models_dir(spark, tables_dir, "k_sweep", f"k={k}")
         tables = _fit_tables(dtm, k, SWEEP_DOC_PRIOR, SWEEP_WORD_PRIOR, SWEEP_SEED,
                              SWEEP_ITERATIONS, path)
         return (k, *_quality(dtm, tables, k))
@@ -136,14 +140,14 @@ def programme_topic_models(spark, tables_dir, poc: str = DEFAULT_POC):
     stamp = datetime.date.today().isoformat()
 
     def one(beta: float):
-        path = _models_dir(spark, "programme", poc.replace("/", "_"), f"beta={beta}")
+        path = _models_dir(spark, tables_dir, "programme", poc.replace("/", "_"), f"beta={beta}")
         tables = _fit_tables(dtm, PROGRAMME_K, PROGRAMME_DOC_PRIOR, beta, PROGRAMME_SEED,
                              PROGRAMME_ITERATIONS, path)
         return beta, _quality(dtm, tables, PROGRAMME_K)[0], path
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         fits = list(pool.map(one, PROGRAMME_WORD_PRIORS))
-    base = _models_dir(spark, "programme", poc.replace("/", "_"))
+    base = _models_dir(spark, tables_dir, "programme", poc.replace("/", "_"))
     spark.createDataFrame([(b, c) for b, c, _ in fits], "beta double, mean_coherence double") \
         .write.mode("overwrite").parquet(os.path.join(base, "coherence"))
     beta, _, path = max(fits, key=lambda f: (f[1], -f[0]))
@@ -172,8 +176,8 @@ def lda_transform(spark, tables_dir, k: int = BATCH_K):
     shares with the model's variational inference.
     """
     t = Tables(spark, tables_dir)
-    path = _models_dir(spark, "topic_model", f"k={k}")
-    if not os.path.exists(os.path.join(path, "model")) and "://" not in path:
+    path = _models_dir(spark, tables_dir, "topic_model", f"k={k}")
+    if not path_exists(spark, os.path.join(path, "tables")):
         fit_topic_model(spark, tables_dir, k)
     model, vocab, _ = lda.load(spark, path)
     docs = lda.count_vectors(t.dtm.join(spark.createDataFrame([(w,) for w in vocab], "term string"),
@@ -185,19 +189,19 @@ def batch_topic_job(spark, tables_dir, k: int = BATCH_K):
     """Clean, build the matrix, fit k topics, predict by the dot method and explain; every
     intermediate table is written under the job folder and reused on a rerun."""
     t = Tables(spark, tables_dir)
-    base = _models_dir(spark, "batch", f"k={k}")
+    base = _models_dir(spark, tables_dir, "batch", f"k={k}")
 
     def stage(name: str, build) -> DataFrame:
         path = os.path.join(base, name)
-        if not os.path.exists(os.path.join(path, "_SUCCESS")) or "://" in path:
+        if not path_exists(spark, os.path.join(path, "_SUCCESS")):
             build().write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
     stage("tokens", lambda: K.tidy_comments(t.clean, t.stop_words))
     stage("comments", lambda: t.clean)
     dtm = stage("dtm", lambda: t.dtm)
-    model_path = os.path.join(base, "model")
-    if os.path.exists(os.path.join(model_path, "tables")):
+    model_path = _models_dir(spark, tables_dir, "topic_model", f"k={k}")
+    if path_exists(spark, os.path.join(model_path, "tables")):
         _, _, tables = lda.load(spark, model_path)
     else:
         tables = _fit_tables(dtm, k, BATCH_DOC_PRIOR, BATCH_WORD_PRIOR, BATCH_SEED,
@@ -226,7 +230,7 @@ def lasso_compliance_model(spark, tables_dir):
     """Cross-validated lasso on training-split comment words; saves model and coefficients."""
     model, vocab, _, _, _ = _lasso(Tables(spark, tables_dir))
     coefs = L.coefficient_table(spark, model, vocab)
-    path = _models_dir(spark, "lasso")
+    path = _models_dir(spark, tables_dir, "lasso")
     model.write().overwrite().save(os.path.join(path, "model"))
     coefs.write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
     return spark.read.parquet(os.path.join(path, "coefficients"))
@@ -237,7 +241,7 @@ def compliance_review_job(spark, tables_dir):
     confusion matrix of the test documents."""
     t = Tables(spark, tables_dir)
     model, vocab, _, labelled, split = _lasso(t)
-    path = _models_dir(spark, "compliance_review")
+    path = _models_dir(spark, tables_dir, "compliance_review")
     coefs = L.coefficient_table(spark, model, vocab)
     coefs.write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
     coefs = spark.read.parquet(os.path.join(path, "coefficients"))
@@ -261,7 +265,7 @@ def forest_compliance_model(spark, tables_dir):
     rows = L.with_label(features.select("doc_id", *[F.col(c).cast("double") for c in kept]),
                         labelled).join(split.select("doc_id", "split"), "doc_id").cache()
     model = L.fit_forest(rows.filter(F.col("split") == "train"), kept, FOREST_TREES, FOREST_SEED)
-    path = _models_dir(spark, "forest")
+    path = _models_dir(spark, tables_dir, "forest")
     model.write().overwrite().save(os.path.join(path, "model"))
     predictions = L.forest_predictions(model, rows.filter(F.col("split") == "test"), kept)
     predictions.write.mode("overwrite").parquet(os.path.join(path, "predictions"))
@@ -275,7 +279,7 @@ def forest_compliance_model(spark, tables_dir):
 
 def _word_vectors(t: Tables) -> DataFrame:
     spark = t.spark
-    path = _models_dir(spark, "word2vec")
+    path = _models_dir(spark, t.dir, "word2vec")
     tokens = V.training_tokens(t.clean, t.stop_words)
     model = V.fit_word2vec(tokens, VECTOR_DIM, VECTOR_WINDOW, VECTOR_MIN_COUNT, VECTOR_SEED)
     model.write().overwrite().save(os.path.join(path, "model"))
