@@ -70,8 +70,11 @@ class Tables:
 
 
 def _seed(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The matrix and the programme-of-care topic model over it (persisted: every reporting
+    query reads phi, gamma and theta several times)."""
     dtm = t.dtm
-    return dtm, T.seed_topic_model(dtm, t.clean, t.declarations)
+    model = T.seed_topic_model(dtm, t.clean, t.declarations)
+    return dtm, model.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _summary(t: Tables, dtm: DataFrame, model: DataFrame) -> DataFrame:
