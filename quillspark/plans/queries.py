@@ -23,6 +23,7 @@ from quillspark.operators import similarity as S
 from quillspark.operators import tokens as K
 from quillspark.operators import topics as T
 from quillspark.sources import ingest as I
+from quillspark.session import job_dir
 from quillspark.sources.tables import read_table
 
 # Parameters of the dashboard queries that filter one member of a dimension.
@@ -94,8 +95,12 @@ def _modelled(t: Tables) -> tuple[DataFrame, DataFrame]:
 # --- ingest -------------------------------------------------------------------------------
 
 def ingest_declarations(spark, tables_dir):
-    """Valid declaration rows, exact repeats dropped, with the parsed publication date."""
-    return I.valid_declarations(Tables(spark, tables_dir).declarations)
+    """The ingest job: valid declaration rows, exact repeats dropped, with the parsed
+    publication date, written partitioned by publication year (the quarantine beside it),
+    then read back as published."""
+    paths = I.run_ingest(spark, Tables(spark, tables_dir).declarations,
+                         job_dir(spark, "ingest_declarations"))
+    return spark.read.parquet(paths["clean"]).select(*I.OUTPUT_COLUMNS)
 
 
 def invalid_declarations(spark, tables_dir):

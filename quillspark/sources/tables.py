@@ -34,6 +34,9 @@ def read_declarations_csv(spark: SparkSession, path: str, encoding: str = "UTF-8
             .option("multiLine", True)
             .option("escape", '"')
             .option("emptyValue", "")
+            # An unquoted empty field is reported as this marker and read as null; a quoted
+            # empty field stays "" because it never equals the marker.
+            .option("nullValue", "\u0000")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]")
             .option("mode", "PERMISSIVE")
             .csv(path))
