@@ -111,42 +111,52 @@ def invalid_declarations(spark, tables_dir):
 # --- comment documents ----------------------------------------------------------------------
 
 def service_key(spark, tables_dir):
+    """Service label (service and subservice names joined) per distinct service pair."""
     return C.service_key(Tables(spark, tables_dir).declarations)
 
 
 def doc_key_dups(spark, tables_dir):
+    """Team and publication keys that carry several comments or services (join fan-out check)."""
     return C.doc_key_dups(Tables(spark, tables_dir).declarations)
 
 
 def comments_per_year(spark, tables_dir):
+    """Distinct risk-comment documents and their teams per publication year."""
     return C.comments_per_year(Tables(spark, tables_dir).declarations)
 
 
 def distinct_comments(spark, tables_dir):
+    """Distinct comment documents with team and service; rows missing any field are dropped."""
     return Tables(spark, tables_dir).docs
 
 
 def word_count_buckets(spark, tables_dir):
+    """How many documents have each word count (the count the length filter uses)."""
     return C.word_count_buckets(Tables(spark, tables_dir).docs)
 
 
 def poc_profile(spark, tables_dir, poc: str = DEFAULT_POC):
+    """Documents, teams and services of one programme of care per year."""
     return C.poc_profile(Tables(spark, tables_dir).declarations, poc)
 
 
 def risk_comments(spark, tables_dir):
+    """Clean risk comments: more than three words and no boilerplate pattern of the short list."""
     return Tables(spark, tables_dir).clean
 
 
 def comment_sample(spark, tables_dir):
+    """A reproducible sample of clean risk comments for reading."""
     return C.comment_sample(Tables(spark, tables_dir).clean)
 
 
 def dimension_hierarchy(spark, tables_dir):
+    """Programme, group and service tree with team counts, for cascading filters."""
     return C.dimension_hierarchy(Tables(spark, tables_dir).declarations)
 
 
 def service_comments(spark, tables_dir, service_name: str = DEFAULT_SERVICE):
+    """Comments of one service with team name and year."""
     t = Tables(spark, tables_dir)
     return C.service_comments(t.clean, t.declarations, service_name)
 
@@ -154,43 +164,53 @@ def service_comments(spark, tables_dir, service_name: str = DEFAULT_SERVICE):
 # --- tokens and vocabulary ----------------------------------------------------------------
 
 def tidy_comments(spark, tables_dir):
+    """Token rows of clean comments after stop words, fixed exclusions and corpus-frequent words."""
     t = Tables(spark, tables_dir)
     return K.tidy_comments(t.clean, t.stop_words)
 
 
 def token_counts(spark, tables_dir):
+    """Corpus and document frequency of every word of the clean comments."""
     return K.token_counts(Tables(spark, tables_dir).clean)
 
 
 def tokens_no_stop(spark, tables_dir):
+    """Word counts per document with the stop lists removed."""
     t = Tables(spark, tables_dir)
     return K.tokens_no_stop(t.clean, t.stop_words)
 
 
 def frequent_word_stop(spark, tables_dir):
+    """The corpus's ten most frequent words (ties kept) that become stop words, keep list
+    excepted."""
     t = Tables(spark, tables_dir)
     return K.frequent_words(K.tokens_no_stop(t.clean, t.stop_words), t.stop_words)
 
 
 def stem_groups(spark, tables_dir):
+    """Vocabulary grouped by plural-stripping stem."""
     return K.stem_groups(K.token_counts(Tables(spark, tables_dir).clean))
 
 
 def dimension_stop_words(spark, tables_dir):
+    """Comment words whose stem occurs in a service name (extra stop words)."""
     t = Tables(spark, tables_dir)
     return K.dimension_stop_words(K.token_counts(t.clean), t.declarations)
 
 
 def vocab_band(spark, tables_dir):
+    """Rare and very common words that programme models treat as stop words."""
     return K.vocab_band(K.token_counts(Tables(spark, tables_dir).clean))
 
 
 def min_count_tokens(spark, tables_dir):
+    """Token rows of labelled comments, restricted to words used more than three times."""
     t = Tables(spark, tables_dir)
     return K.min_count_tokens(t.labelled, t.stop_words)
 
 
 def bigram_counts(spark, tables_dir):
+    """Corpus counts of adjacent word pairs after stop-word removal."""
     t = Tables(spark, tables_dir)
     return K.bigram_counts(t.clean, t.stop_words)
 
@@ -198,79 +218,97 @@ def bigram_counts(spark, tables_dir):
 # --- document-term matrix -----------------------------------------------------------------
 
 def build_dtm(spark, tables_dir):
+    """Long document-term matrix of uni- and bigrams; stop words and place names removed, rare
+    terms pruned."""
     return Tables(spark, tables_dir).dtm
 
 
 def term_doc_freq(spark, tables_dir):
+    """Per term: corpus count, document frequency and idf."""
     return M.term_doc_freq(Tables(spark, tables_dir).dtm)
 
 
 def doc_lengths(spark, tables_dir):
+    """Term count and distinct terms of each matrix document."""
     return M.doc_lengths(Tables(spark, tables_dir).dtm)
 
 
 def tfidf_top_terms(spark, tables_dir):
+    """The five most distinctive terms of each document by tf-idf."""
     return M.tfidf_top_terms(Tables(spark, tables_dir).dtm)
 
 
 # --- topic model tables and quality -------------------------------------------------------
 
 def seed_topic_model(spark, tables_dir):
+    """Deterministic topic model whose topics are the programmes of care, in the long phi,
+    gamma and theta form."""
     return _seed(Tables(spark, tables_dir))[1]
 
 
 def topic_terms(spark, tables_dir):
+    """Display terms per topic: top ten by phi and five by gamma, ties kept."""
     _, model = _seed(Tables(spark, tables_dir))
     return T.topic_terms(T.phi(model), T.gamma(model))
 
 
 def predict_dot(spark, tables_dir):
+    """Topic shares of each document by the dot method with the model's gamma."""
     dtm, model = _seed(Tables(spark, tables_dir))
     return T.predict_dot(dtm, T.gamma(model), SEED_MODEL_K)
 
 
 def doc_topic_rank(spark, tables_dir):
+    """Topics ranked within each document by predicted share."""
     return T.doc_topic_rank(predict_dot(spark, tables_dir))
 
 
 def topic_words_per_doc(spark, tables_dir):
+    """Explaining words of each document's top three topics."""
     dtm, model = _seed(Tables(spark, tables_dir))
     ranked = T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), SEED_MODEL_K))
     return T.topic_words_per_doc(dtm, ranked, T.phi(model))
 
 
 def topic_coherence(spark, tables_dir):
+    """Probabilistic coherence of each topic from co-occurrence of its top five terms."""
     dtm, model = _seed(Tables(spark, tables_dir))
     return Q.topic_coherence(dtm, T.phi(model))
 
 
 def topic_r2(spark, tables_dir):
+    """Share of the document-term counts explained by the topic model."""
     dtm, model = _seed(Tables(spark, tables_dir))
     return Q.topic_r2(dtm, T.theta(model), T.phi(model), SEED_MODEL_K)
 
 
 def topic_loglik(spark, tables_dir):
+    """Log-likelihood and perplexity of the counts under the topic model."""
     dtm, model = _seed(Tables(spark, tables_dir))
     return Q.topic_loglik(dtm, T.theta(model), T.phi(model), SEED_MODEL_K)
 
 
 def topic_hellinger(spark, tables_dir):
+    """Hellinger distance between the term distributions of every pair of topics."""
     _, model = _seed(Tables(spark, tables_dir))
     return Q.topic_hellinger(T.phi(model))
 
 
 def term_relevance(spark, tables_dir):
+    """Thirty most relevant terms per topic, blending probability with lift."""
     dtm, model = _seed(Tables(spark, tables_dir))
     return Q.term_relevance(T.phi(model), dtm)
 
 
 def topic_summary(spark, tables_dir):
+    """One row per topic: label, prevalence, coherence and top terms."""
     t = Tables(spark, tables_dir)
     dtm, model = _seed(t)
     return _summary(t, dtm, model)
 
 
 def typical_comments(spark, tables_dir):
+    """The comments most typical of each topic (top sixty by share, ties kept)."""
     t = Tables(spark, tables_dir)
     dtm, model = _seed(t)
     return T.typical_comments(T.predict_dot(dtm, T.gamma(model), SEED_MODEL_K), t.clean)
@@ -279,78 +317,95 @@ def typical_comments(spark, tables_dir):
 # --- dashboard tables ---------------------------------------------------------------------
 
 def named_topics(spark, tables_dir):
+    """Topics with their hand-written names, descriptions and groups."""
     t = Tables(spark, tables_dir)
     dtm, model = _seed(t)
     return R.named_topics(_summary(t, dtm, model), t.topic_names, SEED_MODEL_K)
 
 
 def topic_group_rollup(spark, tables_dir):
+    """Topic prevalence rolled up to topic groups."""
     return R.topic_group_rollup(named_topics(spark, tables_dir))
 
 
 def modelled_comments(spark, tables_dir):
+    """Fact table of documents by topic with rank, team, service, year, comment and topic name."""
     return _modelled(Tables(spark, tables_dir))[0]
 
 
 def topics_by_dimension(spark, tables_dir):
+    """Topic mass per year for every service, clinical reference group and programme."""
     return R.topics_by_dimension(modelled_comments(spark, tables_dir))
 
 
 def poc_heatmap(spark, tables_dir, poc: str = DEFAULT_POC):
+    """For one programme, each service's ten heaviest topics, ties kept."""
     return R.poc_heatmap(modelled_comments(spark, tables_dir), poc)
 
 
 def crg_top_topics(spark, tables_dir, crg: str = DEFAULT_CRG):
+    """For one clinical reference group, the five heaviest topics per year with labels."""
     modelled, summary = _modelled(Tables(spark, tables_dir))
     return R.crg_top_topics(modelled, summary, crg)
 
 
 def service_top_topics(spark, tables_dir, service_name: str = DEFAULT_SERVICE):
+    """For one service, the five heaviest topics per year with labels."""
     modelled, summary = _modelled(Tables(spark, tables_dir))
     return R.service_top_topics(modelled, summary, service_name)
 
 
 def topic_term_weights(spark, tables_dir, topic: int = DEFAULT_TOPIC):
+    """Terms of one topic with their weights, for a word cloud."""
     return R.topic_term_weights(topic_terms(spark, tables_dir), topic)
 
 
 def prevalence_heatmap(spark, tables_dir):
+    """Mean topic share in percent per clinical reference group, service and topic."""
     return R.prevalence_heatmap(modelled_comments(spark, tables_dir))
 
 
 def prevalence_by_service_year(spark, tables_dir):
+    """Mean topic share in percent per service, year and topic."""
     return R.prevalence_by_service_year(modelled_comments(spark, tables_dir))
 
 
 def topics_per_year(spark, tables_dir):
+    """Mean topic share in percent per year with each topic's label."""
     modelled, summary = _modelled(Tables(spark, tables_dir))
     return R.topics_per_year(modelled, summary)
 
 
 def topic_prevalence_change(spark, tables_dir):
+    """Change of each topic's yearly prevalence against its previous year with data."""
     return R.topic_prevalence_change(topics_per_year(spark, tables_dir))
 
 
 # --- compliance -----------------------------------------------------------------------------
 
 def labelled_comments(spark, tables_dir):
+    """Distinct answered indicator comments with their compliance label."""
     return Tables(spark, tables_dir).labelled
 
 
 def hash_split(spark, tables_dir):
+    """Partition-independent three-to-one train/test split of the labelled comments."""
     return P.hash_split(Tables(spark, tables_dir).labelled)
 
 
 def stratified_split(spark, tables_dir):
+    """Train/test split keeping 75 % of each compliance class in train."""
     return P.stratified_split(Tables(spark, tables_dir).labelled)
 
 
 def log_odds(spark, tables_dir):
+    """Weighted log odds of every word between the compliance classes."""
     t = Tables(spark, tables_dir)
     return P.log_odds(t.labelled, t.stop_words)
 
 
 def log_odds_top(spark, tables_dir):
+    """The thirty words most characteristic of each compliance class."""
     return P.log_odds_top(log_odds(spark, tables_dir))
 
 
@@ -359,10 +414,12 @@ def _seed_coefficients(t: Tables) -> DataFrame:
 
 
 def seed_coefficients(spark, tables_dir):
+    """Deterministic coefficient table from training-split log odds."""
     return _seed_coefficients(Tables(spark, tables_dir))
 
 
 def top_coefficients(spark, tables_dir):
+    """Ten strongest positive and negative word coefficients, ties kept."""
     return P.top_coefficients(seed_coefficients(spark, tables_dir))
 
 
@@ -372,6 +429,7 @@ def _scores(t: Tables) -> DataFrame:
 
 
 def score_by_join(spark, tables_dir):
+    """Compliance probability of test comments from summed word coefficients."""
     return _scores(Tables(spark, tables_dir))
 
 
@@ -380,14 +438,17 @@ def _classified(t: Tables) -> DataFrame:
 
 
 def classify_threshold(spark, tables_dir):
+    """Predicted class at threshold 0.6 beside the true class."""
     return _classified(Tables(spark, tables_dir))
 
 
 def confusion_matrix(spark, tables_dir):
+    """Counts of true against predicted class, all four cells present."""
     return P.confusion_matrix(classify_threshold(spark, tables_dir))
 
 
 def suspected_noncompliance(spark, tables_dir):
+    """Review list: declared compliant, predicted not, short comments only."""
     t = Tables(spark, tables_dir)
     return P.suspected_noncompliance(_classified(t), t.labelled, t.declarations)
 
@@ -395,10 +456,12 @@ def suspected_noncompliance(spark, tables_dir):
 # --- text features ----------------------------------------------------------------------------
 
 def text_features(spark, tables_dir):
+    """Character and word count features of each labelled comment."""
     return X.text_features(Tables(spark, tables_dir).labelled)
 
 
 def lexicon_features(spark, tables_dir):
+    """Word-class and sentiment features of each labelled comment."""
     t = Tables(spark, tables_dir)
     return X.lexicon_features(t.labelled, t.lexicon)
 
@@ -408,10 +471,12 @@ def _features(t: Tables) -> DataFrame:
 
 
 def feature_totals(spark, tables_dir):
+    """Total of every text feature and whether it passes the keep rule."""
     return X.feature_totals(_features(Tables(spark, tables_dir)))
 
 
 def feature_means_by_class(spark, tables_dir):
+    """Mean of each kept text feature per compliance class."""
     t = Tables(spark, tables_dir)
     features = _features(t)
     return X.feature_means_by_class(features, X.feature_totals(features), t.labelled)
@@ -420,22 +485,27 @@ def feature_means_by_class(spark, tables_dir):
 # --- similarity on given vectors and comments ---------------------------------------------------
 
 def near_duplicate_comments(spark, tables_dir):
+    """Pairs of clean comments whose word sets have Jaccard similarity of at least 0.8."""
     return S.near_duplicate_comments(Tables(spark, tables_dir).clean)
 
 
 def vector_neighbours(spark, tables_dir):
+    """Exact cosine nearest neighbours of every stored embedding."""
     return S.vector_neighbours(Tables(spark, tables_dir).embeddings)
 
 
 def vector_group_centroids(spark, tables_dir):
+    """Mean embedding per label."""
     return S.vector_group_centroids(Tables(spark, tables_dir).embeddings)
 
 
 # --- approximate profiles -------------------------------------------------------------------
 
 def approx_distinct_teams(spark, tables_dir):
+    """Approximate distinct declaring teams per service and year."""
     return C.approx_distinct_teams(Tables(spark, tables_dir).declarations)
 
 
 def approx_word_count_quantiles(spark, tables_dir):
+    """Approximate median and 90th percentile of comment word counts per service."""
     return C.approx_word_count_quantiles(Tables(spark, tables_dir).docs)
