@@ -23,7 +23,7 @@ from quillspark.operators import similarity as S
 from quillspark.operators import tokens as K
 from quillspark.operators import topics as T
 from quillspark.sources import ingest as I
-from quillspark.session import job_dir
+from quillspark.session import job_dir, shared_dir
 from quillspark.sources.tables import read_table
 
 # Parameters of the dashboard queries that filter one member of a dimension.
@@ -70,12 +70,19 @@ class Tables:
         return P.labelled_comments(self.declarations).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy, so
+    downstream plans start from a short lineage instead of re-planning the whole pipeline."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _seed(t: Tables) -> tuple[DataFrame, DataFrame]:
     """The matrix and the programme-of-care topic model over it (persisted: every reporting
     query reads phi, gamma and theta several times)."""
     dtm = t.dtm
     model = T.seed_topic_model(dtm, t.clean, t.declarations)
-    return dtm, model.persist(StorageLevel.MEMORY_AND_DISK)
+    return dtm, _materialised(model)
 
 
 def _summary(t: Tables, dtm: DataFrame, model: DataFrame) -> DataFrame:
