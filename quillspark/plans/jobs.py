@@ -15,7 +15,7 @@ from quillspark.operators import topics as T
 from quillspark.plans import queries as q
 from quillspark.session import job_dir, shared_dir
 from quillspark.sources import ingest as I
-from quillspark.streaming.jobs import CURRENT_KEYS, LATEST, current_rows
+from quillspark.streaming.jobs import CURRENT_KEYS, LATEST, PARTITION, current_rows
 from quillspark.streaming.merge import merge_into
 
 
@@ -28,7 +28,7 @@ def upsert_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str)
     table = os.path.join(out_dir, "current")
     for i, batch in enumerate(batches):
         merge_into(current_rows(I.valid_declarations(batch)), table, CURRENT_KEYS,
-                   "publish_year", LATEST, os.path.join(out_dir, "_staging", f"current-{i}"),
+                   PARTITION, LATEST, os.path.join(out_dir, "_staging", f"current-{i}"),
                    changelog_path=os.path.join(out_dir, "changelog"), change_id=["decl_id"],
                    batch_id=i)
     return spark.read.parquet(table).select(
