@@ -115,6 +115,25 @@ per_doc AS (SELECT doc_id, word, count(*) AS n FROM docs GROUP BY ALL)
 SELECT word, sum(n) AS n, count(*) AS n_docs FROM per_doc GROUP BY word
 """
 
+# Stop words of every list but 'keep', trimmed and lower-cased.
+_STOP_SET = "SELECT DISTINCT lower(trim(word)) AS word FROM stop_words WHERE list_name <> 'keep'"
+
+WORDS_WITHOUT_STOP_WORDS = f"""
+WITH toks AS (SELECT doc_id, unnest(regexp_extract_all(lower(comment), '\\p{{L}}+')) AS word
+              FROM ({CLEAN_RISK_COMMENTS}))
+SELECT doc_id, word, count(*) AS n
+FROM toks WHERE word NOT IN ({_STOP_SET})
+GROUP BY doc_id, word
+"""
+
+FREQUENT_WORDS_AS_STOP_WORDS = f"""
+WITH totals AS (SELECT word, sum(n) AS n FROM ({WORDS_WITHOUT_STOP_WORDS}) GROUP BY word),
+ranked AS (SELECT word, n, rank() OVER (ORDER BY n DESC) AS rank FROM totals)
+SELECT word, n, CAST(rank AS INTEGER) AS rank FROM ranked
+WHERE rank <= 10
+  AND word NOT IN (SELECT DISTINCT lower(trim(word)) FROM stop_words WHERE list_name = 'keep')
+"""
+
 LABELLED_COMMENTS = """
 SELECT min(decl_id) AS doc_id, team_id, publish_on, indicator_code, indicator_name,
        user_comments AS text, value,
@@ -152,6 +171,8 @@ def reference_sql() -> dict[str, str]:
         "dimension_hierarchy": SERVICE_HIERARCHY,
         "risk_comments": CLEAN_RISK_COMMENTS,
         "token_counts": CORPUS_TOKEN_COUNTS,
+        "tokens_no_stop": WORDS_WITHOUT_STOP_WORDS,
+        "frequent_word_stop": FREQUENT_WORDS_AS_STOP_WORDS,
         "labelled_comments": LABELLED_COMMENTS,
         "hash_split": HASH_TRAIN_TEST,
         "comment_sample": COMMENT_SAMPLE,
