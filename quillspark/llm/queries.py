@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.llm.mixing import mix_sources
 from quillspark.llm.packing import pack_documents
 from quillspark.llm.tokens import count_tokens
 from quillspark.sources.tables import read_table
@@ -19,6 +20,11 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
+    return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds the model's context."""
     docs = read_table(spark, tables_dir, "documents")
