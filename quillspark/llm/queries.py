@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from quillspark.llm.mixing import mix_sources
 from quillspark.llm.packing import pack_documents
+from quillspark.llm.quality import judge
 from quillspark.llm.tokens import count_tokens
+from quillspark.llm.warc import read_archives, write_archives
 from quillspark.sources.tables import read_table
 
 CONTEXT_TOKENS = 512
+CRAWL_DATE = "2024-01-01T00:00:00Z"
 
 
 def vocabulary() -> str:
@@ -37,3 +40,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     packed = pack_documents(read_table(spark, tables_dir, "documents"), vocabulary())
     return packed.select("doc_id", "piece", "start", "length",
                          F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each document's words, symbols and repeats, and whether the rules keep it."""
+    judged = judge(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "entropy")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What web archives of all pages hold, read back from them."""
+    records = read_archives(write_archives(read_table(spark, tables_dir, "pages"), CRAWL_DATE),
+                            with_payload=False)
+    number = lambda c: F.regexp_extract(c, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", number("refers_to").alias("refers_to"), "verified")
