@@ -11,6 +11,7 @@ from quillspark.llm.mixing import mix_sources
 from quillspark.llm.packing import pack_documents
 from quillspark.llm.quality import judge
 from quillspark.llm.tokens import count_tokens
+from quillspark.llm.topk import largest_products
 from quillspark.llm.warc import read_archives, write_archives
 from quillspark.sources.tables import read_table
 
@@ -42,6 +43,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector, in steps of 1/256."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return largest_products(vectors.filter(finite).select("vec_id", steps.alias("vector")),
+                            F.col("vec_id") % 50 == 0)
+
+
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each document's words, symbols and repeats, and whether the rules keep it."""
     judged = judge(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
