@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm.mixing import mix_sources
+from quillspark.llm.near_duplicates import near_duplicates
 from quillspark.llm.packing import pack_documents
 from quillspark.llm.quality import judge
 from quillspark.llm.tokens import count_tokens
@@ -66,3 +67,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     number = lambda c: F.regexp_extract(c, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
     return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", number("refers_to").alias("refers_to"), "verified")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their 3-word shingles, linked through each other."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
