@@ -11,6 +11,7 @@ from quillspark.llm.mixing import mix_sources
 from quillspark.llm.near_duplicates import near_duplicates
 from quillspark.llm.packing import pack_documents
 from quillspark.llm.quality import judge
+from quillspark.llm.substrings import remove_repeated
 from quillspark.llm.tokens import count_tokens
 from quillspark.llm.topk import largest_products
 from quillspark.llm.warc import read_archives, write_archives
@@ -72,3 +73,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their 3-word shingles, linked through each other."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document and how many lie in 35-word runs that occur elsewhere as well."""
+    found = remove_repeated(read_table(spark, tables_dir, "documents"), window_words=35, keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
