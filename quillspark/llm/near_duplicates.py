@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -111,43 +111,74 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                                StructField("shingles", ArrayType(LongType()))], run, [])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets with at least ``percent`` of their union in common."""
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_key").alias(end), F.col("shingles").alias(f"of_{end}")), end)
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return pairs.filter(100 * common >= percent * union).select("a", "b")
+def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect whatever ``near`` links among the numbers below ``n``.
 
-
-def _across(buckets: DataFrame, least: float) -> DataFrame:
-    """Pairs of a bucket's sets from different components whose estimate is at least ``least``.
-
-    Large buckets are cut into blocks, and each pair of blocks is compared by itself.
+    ``near(i, others)`` tells which of the others are linked with i. A number that is reached is not
+    compared again, so a group of copies takes one comparison each, not one for each pair.
+    """
+    left, links = np.arange(n), []
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            i = reached.pop()
+            hit = near(i, left)
+            found = left[hit].tolist()
+            links += [(i, j) for j in found]
+            reached += found
+            left = left[~hit]
+    return links
+
+
+def _by_estimate(low_bits: pa.ListArray, least: float) -> Callable:
+    packed = low_bits.flatten().to_numpy().view(np.uint64).reshape(len(low_bits), -1)
+    return lambda i, others: estimate(packed[i], packed[others]) >= least
+
+
+def _by_sets(shingles: pa.ListArray, percent: int) -> Callable:
+    sizes, first = shingles.value_lengths().to_numpy(), shingles.offsets.to_numpy()[:-1]
+    values, codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+    first = first - first[0]
+    own = np.zeros(len(values), np.int64)
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        mine = codes[first[i]:first[i] + sizes[i]]
+        own[mine] = 1
+        common = np.add.reduceat(own[codes], first)[others]
+        own[mine] = 0
+        return 100 * common >= percent * (sizes[i] + sizes[others] - common)
+
+    return near
+
+
+def _linked(members: DataFrame, data: str, near: Callable[[pa.ListArray], Callable], block_rows: int,
+            task_rows: int) -> DataFrame:
+    """Links (a, b) that connect what ``near`` links among the set_keys of each ``group``.
+
+    Groups of more than ``block_rows`` are cut into blocks, and every two blocks are searched
+    together. A task gets many small groups. Each search returns fewer links than it has rows.
     """
-    counts = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                         F.max("component").alias("high"))
-    mixed = stored(counts.filter("low != high").select(
-        "band", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "mixed-buckets")
+    sizes = stored(members.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select(
+        "group", "n", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")), "group-sizes")
+    rows = sizes.agg(F.sum(F.col("n") * F.greatest(F.lit(1), F.col("blocks") - 1))).head()[0] or 0
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    blocked = (buckets.join(mixed, "band").withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                       "own", "set_key", "component", "low_bits"))
-
-    def compare(rows: pa.Table) -> pa.Table:
-        packed = rows["low_bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
-        key, component, own, i, j = (rows[c].to_numpy() for c in ("set_key", "component", "own", "i", "j"))
-        found = []
-        for row in np.flatnonzero(own == i[0]).tolist():
-            others = np.flatnonzero((own == j[0]) & (component > component[row]) if i[0] == j[0]
-                                    else (own == j[0]) & (component != component[row]))
-            near = others[estimate(packed[row], packed[others]) >= least]
-            found += [(key[row], key[o]) for o in near.tolist()]
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs.min(axis=1, initial=2**63 - 1), "b": pairs.max(axis=1, initial=-2**63)})
-
-    return blocked.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    spread = (members.join(sizes, "group").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .filter("own != other or blocks = 1")
+              .withColumn("search", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")))
+              .select("search", F.pmod("search", F.lit(rows // task_rows + 1)).alias("task"), "set_key", data))
+
+    def search(table: pa.Table) -> pa.Table:
+        table = table.sort_by("search")
+        groups, keys = table["search"].to_numpy(), table["set_key"].to_numpy()
+        values = table[data].combine_chunks()
+        edges = np.concatenate(([0], np.flatnonzero(np.diff(groups)) + 1, [len(groups)]))
+        found = [(a + i, a + j) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())
+                 for i, j in spanning_links(b - a, near(values.slice(a, b - a)))]
+        pairs = keys[np.array(found, np.int64).reshape(-1, 2)]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return spread.groupBy("task").applyInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -160,8 +191,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     but do not name a component unless it has no other id.
 
     Documents with equal sets are one node from the start, so copies cost nothing further. Nodes that
-    share a band are compared with one member of their bucket first, then only across the components
-    that this leaves. Links are confirmed on the whole sets.
+    share a band are candidates. Estimates from their signatures join them into clusters, and the
+    whole sets decide on the links within each cluster.
     """
     docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     signed = stored(_signatures(docs, shingle_words, "_text", ["_id"]), "signatures")
@@ -169,26 +200,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.min("_id").alias("least_id"), F.first("bands").alias("bands"),
         F.first("low_bits").alias("low_bits")), "shingle-sets")
 
-    banded = nodes.select("set_key", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n"), F.min("set_key").alias("first"))
-                    .filter("n > 1").select("band", "first"), "buckets")
-    members = stored(banded.join(shared, "band"), "bucket-members")
-    # Each node is first compared with the bucket head that it shares most bands with.
-    heads = (members.filter("set_key != first").groupBy(F.col("set_key").alias("a"), F.col("first").alias("b"))
-             .agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
-    near = members.select("set_key").distinct().join(nodes.select("set_key", "least_id"), "set_key")
+    banded = nodes.select("set_key", F.explode("bands").alias("group"))
+    shared = stored(banded.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select("group"),
+                    "shared-bands")
+    members = banded.join(shared, "group").join(nodes.select("set_key", "low_bits"), "set_key")
+    least = percent / 100 - MARGIN
+    clusters = components(_linked(members, "low_bits", lambda x: _by_estimate(x, least), BLOCK_ROWS, 50_000))
+    clustered = stored(clusters.join(nodes.select(F.col("set_key").alias("node"), "least_id"), "node"), "clustered")
     same_id = F.col("_id").eqNullSafe(F.col("least_id"))
-    sets = stored(_sets(docs.join(near.select("least_id").distinct(), same_id, "left_semi"), shingle_words)
-                  .dropDuplicates(["set_key"]), "sets")
-    links = stored(_confirmed(heads, sets, percent), "head-links")
-    group = components(links)
-    grouped = members.join(group, F.col("set_key") == F.col("node"), "left").join(
-        nodes.select("set_key", "low_bits"), "set_key")
-    apart = _across(grouped.select("band", "set_key", "low_bits",
-                                   F.coalesce("component", "set_key").alias("component")),
-                    percent / 100 - MARGIN)
-    links = links.unionByName(_confirmed(apart, sets, percent))
-    group = components(links)
+    sets = _sets(docs.join(clustered.select("least_id").distinct(), same_id, "left_semi"), shingle_words)
+    members = stored(sets.dropDuplicates(["set_key"]).join(
+        clustered.select(F.col("node").alias("set_key"), F.col("component").alias("group")), "set_key"), "cluster-sets")
+    group = components(_linked(members, "shingles", lambda x: _by_sets(x, percent), BLOCK_ROWS, 2_000))
 
     named = nodes.select("set_key", "least_id").join(group, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "least_id", F.coalesce("component", "set_key").alias("component"))
