@@ -11,6 +11,7 @@ from quillspark.llm.mixing import mix_sources
 from quillspark.llm.near_duplicates import near_duplicates
 from quillspark.llm.packing import pack_documents
 from quillspark.llm.quality import judge
+from quillspark.llm.scoring import score_texts
 from quillspark.llm.substrings import remove_repeated
 from quillspark.llm.tokens import count_tokens
 from quillspark.llm.topk import largest_products
@@ -79,3 +80,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Words of each document and how many lie in 35-word runs that occur elsewhere as well."""
     found = remove_repeated(read_table(spark, tables_dir, "documents"), window_words=35, keep=["doc_id"])
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a model that a seventh of them is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(read_table(spark, tables_dir, "documents"), held_out)
