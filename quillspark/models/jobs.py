@@ -8,7 +8,9 @@ from __future__ import annotations
 import datetime
 import hashlib
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +19,18 @@ from quillspark.functions.text import publish_year
 from quillspark.models import classifiers as L
 from quillspark.models import lda
 from quillspark.models import vectors as V
+from quillspark.operators import comments as C
 from quillspark.operators import compliance as P
 from quillspark.operators import features as X
 from quillspark.operators import matrix as M
 from quillspark.operators import quality as Q
+from quillspark.operators import reports as R
 from quillspark.operators import similarity as S
 from quillspark.operators import tokens as K
 from quillspark.operators import topics as T
 from quillspark.plans.queries import DEFAULT_POC, Tables
-from quillspark.session import path_exists, shared_dir
+from quillspark.session import shared_dir
+from quillspark.sources.versions import current, new_version, written_once
 
 # Batch topic model: 40 topics on uni- and bigrams, as published by the dashboards.
 BATCH_K = 40
@@ -64,49 +69,78 @@ VECTOR_SEED = 42
 DEFAULT_WORD = "delays"
 
 
-def _models_dir(spark, tables_dir: str, *parts: str) -> str:
-    """Folder of a model of the tables in ``tables_dir`` (keyed by a digest of the path, so
-    models of different table folders never mix)."""
-    key = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "models", key, *parts)
+SOURCES = ("declarations", "boilerplate", "stop_words", "place_names", "lexicon")
 
 
-def _fit_tables(dtm: DataFrame, k: int, doc_prior: float, word_prior: float, seed: int,
-                iterations: int, path: str | None = None):
-    """Fit one topic model on a cached count-vector table; returns (tables, quality info)."""
+def models_dir(t: Tables, *parts: str) -> str:
+    """Folder of a model of the tables' present content: a count and a sum of row hashes, which do not
+    depend on row order, name it. Changed tables have other folders."""
+    if not hasattr(t, "content"):
+        sums = [getattr(t, name).agg(F.count("*"), F.sum(F.xxhash64(*getattr(t, name).columns).cast("decimal(38,0)")))
+                .head() for name in SOURCES]
+        t.content = hashlib.md5(str([tuple(s) for s in sums]).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(t.spark), "models", t.content, *parts)
+
+
+def _table(spark, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table in ``folder``; ``build`` makes it if no run has finished it yet."""
+    return spark.read.parquet(written_once(spark, folder, lambda path: build().write.parquet(path)))
+
+
+def _save_fit(dtm: DataFrame, docs: DataFrame, vocab: list[str], model, info: dict, path: str) -> None:
+    """Save a fitted model with its tables, and its likelihood, coherence and r2 as ``quality``."""
+    spark, k = dtm.sparkSession, info["k"]
+    lda.save(model, vocab, lda.model_tables(model, vocab, docs), path, info)
+    tables = lda.load(spark, path)[2]
+    phi, theta = T.phi(tables), T.theta(tables)
+    coherence = Q.topic_coherence(dtm, phi).agg(F.avg("coherence").alias("mean_coherence"))
+    (Q.topic_loglik(dtm, theta, phi, k).crossJoin(F.broadcast(coherence))
+     .crossJoin(F.broadcast(Q.topic_r2(dtm, theta, phi, k))).withColumn("k", F.lit(k))
+     .write.parquet(os.path.join(path, "quality")))
+
+
+def _fits(dtm: DataFrame, settings: dict[str, dict], iterations: int) -> None:
+    """Fit and save the models of ``settings`` (folder: k, doc_prior, word_prior, seed) that are not
+    there yet. They share one vocabulary and one cached set of count vectors."""
+    spark = dtm.sparkSession
+    missing = {folder: info for folder, info in settings.items() if current(spark, folder) is None}
+    if not missing:
+        return
     vocab = lda.vocabulary_list(dtm)
     docs = lda.count_vectors(dtm, vocab).cache()
-    model = lda.fit(docs, k, doc_prior, word_prior, seed, iterations)
-    tables = lda.model_tables(model, vocab, docs)
-    if path is not None:
-        lda.save(model, vocab, tables, path, {"k": k, "doc_prior": doc_prior,
-                                             "word_prior": word_prior, "seed": seed})
-        _, _, tables = lda.load(dtm.sparkSession, path)
+
+    def one(item: tuple[str, dict]) -> None:
+        folder, info = item
+        model = lda.fit(docs, max_iter=iterations, **info)
+        written_once(spark, folder, lambda path: _save_fit(dtm, docs, vocab, model, info, path))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(one, missing.items()))
     docs.unpersist()
-    return tables
 
 
-def _quality(dtm: DataFrame, tables: DataFrame, k: int) -> tuple[float, float]:
-    phi = T.phi(tables)
-    coherence = Q.topic_coherence(dtm, phi).agg(F.avg("coherence")).first()[0]
-    r2 = Q.topic_r2(dtm, T.theta(tables), phi, k).first()["r2"]
-    return float(coherence if coherence is not None else 0.0), float(r2)
+def _batch_model(t: Tables, ks: list[int]) -> dict[int, str]:
+    """Paths of the published topic models with ``ks`` topics."""
+    folders = {k: models_dir(t, "topic_model", f"k={k}") for k in ks}
+    _fits(t.dtm, {folder: {"k": k, "doc_prior": BATCH_DOC_PRIOR, "word_prior": BATCH_WORD_PRIOR,
+                           "seed": BATCH_SEED} for k, folder in folders.items()}, BATCH_ITERATIONS)
+    return {k: current(t.spark, folder) for k, folder in folders.items()}
 
 
 # --- topic models ---------------------------------------------------------------------------
 
 def fit_topic_model(spark, tables_dir, k: int = BATCH_K):
     """Fit k topics on the document-term matrix; save model, tables and quality under k."""
+    return lda.load(spark, _batch_model(Tables(spark, tables_dir), [k])[k])[2]
+
+
+def topic_model_quality(spark, tables_dir):
+    """Likelihood, coherence and r2 of a topic model for every number of topics that has names."""
     t = Tables(spark, tables_dir)
-    dtm = t.dtm.cache()
-    path = _models_dir(spark, tables_dir, "topic_model", f"k={k}")
-    tables = _fit_tables(dtm, k, BATCH_DOC_PRIOR, BATCH_WORD_PRIOR, BATCH_SEED,
-                         BATCH_ITERATIONS, path)
-    coherence, r2 = _quality(dtm, tables, k)
-    loglik = Q.topic_loglik(dtm, T.theta(tables), T.phi(tables), k)
-    (loglik.withColumn("k", F.lit(k)).withColumn("mean_coherence", F.lit(coherence))
-     .withColumn("r2", F.lit(r2)).write.mode("overwrite").parquet(os.path.join(path, "quality")))
-    return tables
+    ks = sorted(r[0] for r in t.topic_names.select("model_k").distinct().collect())
+    rows = [spark.read.parquet(os.path.join(path, "quality")) for path in _batch_model(t, ks).values()]
+    return reduce(DataFrame.unionByName, rows).select(
+        "k", "log_likelihood", "perplexity", "mean_coherence", "r2", "n_documents", "n_terms", "n_tokens")
 
 
 def topic_k_sweep(spark, tables_dir):
@@ -114,104 +148,86 @@ def topic_k_sweep(spark, tables_dir):
     t = Tables(spark, tables_dir)
     dtm = M.build_dtm(t.clean, t.stop_words, t.place_names, min_count=SWEEP_MIN_COUNT,
                       ngrams=1).cache()
-
-    def one(k: int):
-        path = _models_dir(spark, tables_dir, "k_sweep", f"k={k}")
-        tables = _fit_tables(dtm, k, SWEEP_DOC_PRIOR, SWEEP_WORD_PRIOR, SWEEP_SEED,
-                             SWEEP_ITERATIONS, path)
-        return (k, *_quality(dtm, tables, k))
-
-    with ThreadPoolExecutor(max_workers=len(SWEEP_KS)) as pool:
-        rows = list(pool.map(one, SWEEP_KS))
-    best = max(rows, key=lambda r: (r[1], -r[0]))[0]
-    return spark.createDataFrame([(k, c, r2, k == best) for k, c, r2 in rows],
+    folders = {k: models_dir(t, "k_sweep", f"k={k}") for k in SWEEP_KS}
+    _fits(dtm, {folder: {"k": k, "doc_prior": SWEEP_DOC_PRIOR, "word_prior": SWEEP_WORD_PRIOR,
+                         "seed": SWEEP_SEED} for k, folder in folders.items()}, SWEEP_ITERATIONS)
+    rows = [spark.read.parquet(os.path.join(current(spark, folder), "quality"))
+            .select("k", "mean_coherence", "r2").head() for folder in folders.values()]
+    dtm.unpersist()
+    best = max(rows, key=lambda r: (r.mean_coherence, -r.k)).k
+    return spark.createDataFrame([(*r, r.k == best) for r in rows],
                                  "k int, mean_coherence double, r2 double, chosen boolean")
 
 
 def programme_topic_models(spark, tables_dir, poc: str = DEFAULT_POC):
     """Per programme: sweep the topic-word prior, keep the most coherent fit, report yearly
-    topic prevalence of the kept model."""
+    topic prevalence of the kept model.
+
+    All fits share one vocabulary and one set of count vectors, and are compared by their topics'
+    five best terms; full tables are made for the kept one alone.
+    """
     t = Tables(spark, tables_dir)
-    rows = t.declarations.filter(F.col("poc") == F.lit(poc))
-    clean = _programme_clean(rows, t)
+    clean = C.risk_comments(C.distinct_comments(t.declarations.filter(F.col("poc") == F.lit(poc))),
+                            t.boilerplate).cache()
     band = K.vocab_band(K.token_counts(clean)).select("word")
     dtm = M.build_dtm(clean, t.stop_words, t.place_names, min_count=PROGRAMME_MIN_COUNT,
                       extra_stop=band).cache()
-    stamp = datetime.date.today().isoformat()
+    vocab = lda.vocabulary_list(dtm)
+    docs = lda.count_vectors(dtm, vocab).cache()
 
     def one(beta: float):
-        path = _models_dir(spark, tables_dir, "programme", poc.replace("/", "_"), f"beta={beta}")
-        tables = _fit_tables(dtm, PROGRAMME_K, PROGRAMME_DOC_PRIOR, beta, PROGRAMME_SEED,
-                             PROGRAMME_ITERATIONS, path)
-        return beta, _quality(dtm, tables, PROGRAMME_K)[0], path
+        model = lda.fit(docs, PROGRAMME_K, PROGRAMME_DOC_PRIOR, beta, PROGRAMME_SEED, PROGRAMME_ITERATIONS)
+        coherence = Q.topic_coherence(dtm, lda.best_terms(model, vocab)).agg(F.avg("coherence")).first()[0]
+        return beta, coherence or 0.0, model
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         fits = list(pool.map(one, PROGRAMME_WORD_PRIORS))
-    base = _models_dir(spark, tables_dir, "programme", poc.replace("/", "_"))
+    beta, _, model = max(fits, key=lambda f: (f[1], -f[0]))
+    stamp = datetime.date.today().isoformat()
+    path = new_version(models_dir(t, "programme", f"{stamp}_{poc.replace('/', '_')}_k={PROGRAMME_K}"))
     spark.createDataFrame([(b, c) for b, c, _ in fits], "beta double, mean_coherence double") \
-        .write.mode("overwrite").parquet(os.path.join(base, "coherence"))
-    beta, _, path = max(fits, key=lambda f: (f[1], -f[0]))
-    _, _, tables = lda.load(spark, path)
-    tables.write.mode("overwrite").parquet(
-        os.path.join(base, f"kept_{stamp}_k={PROGRAMME_K}"))
+        .write.parquet(os.path.join(path, "coherence"))
+    lda.save(model, vocab, lda.model_tables(model, vocab, docs), path)
+    tables = lda.load(spark, path)[2]
+    theta, phi, gamma = T.theta(tables), T.phi(tables), T.gamma(tables)
+    summary = Q.topic_summary(theta, phi, gamma, Q.topic_coherence(dtm, phi))
     years = clean.select("doc_id", publish_year("publish_on").alias("year"))
-    prevalence = (T.theta(tables).join(years, "doc_id")
-                  .groupBy("year", "topic")
-                  .agg((100 * F.sum("probability") / F.count(F.lit(1))).alias("prevalence")))
-    return prevalence.select("year", "topic", "prevalence",
-                             F.concat(F.lit("topic "), F.col("topic").cast("string")).alias("topic_label"),
-                             F.lit(float(beta)).alias("beta"))
-
-
-def _programme_clean(rows: DataFrame, t: Tables) -> DataFrame:
-    """Clean risk-comment documents of a subset of declaration rows."""
-    from quillspark.operators import comments as C
-    return C.risk_comments(C.distinct_comments(rows), t.boilerplate)
+    ranked = T.predict_dot(dtm, gamma, PROGRAMME_K).join(years, "doc_id")
+    return R.topics_per_year(ranked, summary).withColumn("beta", F.lit(float(beta)))
 
 
 def lda_transform(spark, tables_dir, k: int = BATCH_K):
-    """Topic shares of every matrix document under the fitted k-topic model.
-
-    Uses the saved model of ``fit_topic_model`` (fitting it first when absent) and infers the
-    shares with the model's variational inference.
-    """
+    """Topic shares of every matrix document under the fitted k-topic model, inferred variationally."""
     t = Tables(spark, tables_dir)
-    path = _models_dir(spark, tables_dir, "topic_model", f"k={k}")
-    if not path_exists(spark, os.path.join(path, "tables")):
-        fit_topic_model(spark, tables_dir, k)
-    model, vocab, _ = lda.load(spark, path)
-    docs = lda.count_vectors(t.dtm.join(spark.createDataFrame([(w,) for w in vocab], "term string"),
-                                        "term", "left_semi"), vocab)
-    return lda.theta_rows(model, docs).select("doc_id", "topic", "probability")
+    model, vocab, _ = lda.load(spark, _batch_model(t, [k])[k])
+    return lda.theta_rows(model, lda.count_vectors(t.dtm, vocab)).select("doc_id", "topic", "probability")
 
 
-def batch_topic_job(spark, tables_dir, k: int = BATCH_K):
-    """Clean, build the matrix, fit k topics, predict by the dot method and explain; every
-    intermediate table is written under the job folder and reused on a rerun."""
-    t = Tables(spark, tables_dir)
-    base = _models_dir(spark, tables_dir, "batch", f"k={k}")
+def batch_outputs(t: Tables, k: int) -> tuple[DataFrame, DataFrame]:
+    """Matrix and model tables that the batch topic job wrote for k topics; it runs if it has not."""
+    folder = models_dir(t, "batch", f"k={k}", "dtm")
+    if current(t.spark, folder) is None:
+        batch_topic_job(t.spark, t.dir, k)
+    return t.spark.read.parquet(current(t.spark, folder)), lda.load(t.spark, _batch_model(t, [k])[k])[2]
+
 
-    def stage(name: str, build) -> DataFrame:
-        path = os.path.join(base, name)
-        if not path_exists(spark, os.path.join(path, "_SUCCESS")):
-            build().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+def batch_topic_job(spark, tables_dir, k: int = BATCH_K):
+    """Clean, build the matrix, fit k topics, predict by the dot method and explain.
 
-    stage("tokens", lambda: K.tidy_comments(t.clean, t.stop_words))
-    stage("comments", lambda: t.clean)
+    Every table is written under the content of the source tables and k; a rerun over the same tables
+    takes what an earlier run finished and makes the rest.
+    """
+    t = Tables(spark, tables_dir)
+    stage = lambda name, build: _table(spark, models_dir(t, "batch", f"k={k}", name), build)
+    tokens = stage("tokens", lambda: K.tidy_comments(t.clean, t.stop_words))
+    stage("comments", lambda: t.clean.join(tokens.select("doc_id").distinct(), "doc_id", "left_semi"))
     dtm = stage("dtm", lambda: t.dtm)
-    model_path = _models_dir(spark, tables_dir, "topic_model", f"k={k}")
-    if path_exists(spark, os.path.join(model_path, "tables")):
-        _, _, tables = lda.load(spark, model_path)
-    else:
-        tables = _fit_tables(dtm, k, BATCH_DOC_PRIOR, BATCH_WORD_PRIOR, BATCH_SEED,
-                             BATCH_ITERATIONS, model_path)
+    stage("vocabulary", lambda: M.vocabulary(dtm))
+    tables = lda.load(spark, _batch_model(t, [k])[k])[2]
     ranked = stage("predictions", lambda: T.doc_topic_rank(T.predict_dot(dtm, T.gamma(tables), k)))
     words = stage("explaining_words", lambda: T.topic_words_per_doc(dtm, ranked, T.phi(tables)))
-    per_doc = words.select("doc_id", "topic", "words")
-    return (ranked.join(per_doc, ["doc_id", "topic"], "left")
-            .select("doc_id", "topic", "topic_n", "probability",
-                    F.when(F.col("topic_n") <= 3, F.col("words")).alias("words")))
+    return (ranked.join(words.select("doc_id", "topic", "words"), ["doc_id", "topic"], "left")
+            .select("doc_id", "topic", "topic_n", "probability", "words"))
 
 
 # --- compliance classifiers -----------------------------------------------------------------
@@ -228,9 +244,10 @@ def _lasso(t: Tables):
 
 def lasso_compliance_model(spark, tables_dir):
     """Cross-validated lasso on training-split comment words; saves model and coefficients."""
-    model, vocab, _, _, _ = _lasso(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    model, vocab, _, _, _ = _lasso(t)
     coefs = L.coefficient_table(spark, model, vocab)
-    path = _models_dir(spark, tables_dir, "lasso")
+    path = new_version(models_dir(t, "lasso"))
     model.write().overwrite().save(os.path.join(path, "model"))
     coefs.write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
     return spark.read.parquet(os.path.join(path, "coefficients"))
@@ -241,7 +258,7 @@ def compliance_review_job(spark, tables_dir):
     confusion matrix of the test documents."""
     t = Tables(spark, tables_dir)
     model, vocab, _, labelled, split = _lasso(t)
-    path = _models_dir(spark, tables_dir, "compliance_review")
+    path = new_version(models_dir(t, "compliance_review"))
     coefs = L.coefficient_table(spark, model, vocab)
     coefs.write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
     coefs = spark.read.parquet(os.path.join(path, "coefficients"))
@@ -265,7 +282,7 @@ def forest_compliance_model(spark, tables_dir):
     rows = L.with_label(features.select("doc_id", *[F.col(c).cast("double") for c in kept]),
                         labelled).join(split.select("doc_id", "split"), "doc_id").cache()
     model = L.fit_forest(rows.filter(F.col("split") == "train"), kept, FOREST_TREES, FOREST_SEED)
-    path = _models_dir(spark, tables_dir, "forest")
+    path = new_version(models_dir(t, "forest"))
     model.write().overwrite().save(os.path.join(path, "model"))
     predictions = L.forest_predictions(model, rows.filter(F.col("split") == "test"), kept)
     predictions.write.mode("overwrite").parquet(os.path.join(path, "predictions"))
@@ -278,17 +295,12 @@ def forest_compliance_model(spark, tables_dir):
 # --- word vectors ---------------------------------------------------------------------------
 
 def _word_vectors(t: Tables) -> DataFrame:
-    spark = t.spark
-    path = _models_dir(spark, t.dir, "word2vec")
-    tokens = V.training_tokens(t.clean, t.stop_words)
-    model = V.fit_word2vec(tokens, VECTOR_DIM, VECTOR_WINDOW, VECTOR_MIN_COUNT, VECTOR_SEED)
-    model.write().overwrite().save(os.path.join(path, "model"))
-    V.vector_table(model).write.mode("overwrite").parquet(os.path.join(path, "vectors"))
-    return spark.read.parquet(os.path.join(path, "vectors"))
+    return _table(t.spark, models_dir(t, "word_vectors"), lambda: V.word_vectors(
+        V.training_tokens(t.clean, t.stop_words), VECTOR_DIM, VECTOR_WINDOW, VECTOR_MIN_COUNT, VECTOR_SEED))
 
 
 def word_vectors(spark, tables_dir):
-    """Skip-gram vectors of the clean risk comments' words (stop words removed)."""
+    """Context vectors of the clean risk comments' words (stop words removed)."""
     return _word_vectors(Tables(spark, tables_dir))
 
 

@@ -1,9 +1,7 @@
-"""Word vectors learned with Spark ML's Word2Vec (skip-gram, distributed over partitions)."""
+"""Word vectors from the words that stand near each other, computed with joins and sums."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,40 +12,42 @@ def training_tokens(clean: DataFrame, stop_words: DataFrame) -> DataFrame:
     """(doc_id, tokens): lower-cased letter runs of each comment, stop words of every list
     except 'keep' removed, order kept."""
     docs = with_tokens(clean.select("doc_id", "comment"), "comment")
-    return remove_words(docs, "tokens", stop_set(stop_words), "doc_id").select("doc_id", "tokens")
+    return remove_words(docs, "tokens", stop_set(stop_words)).select("doc_id", "tokens")
 
 
-# Tokens one training task takes. Word2Vec's training order (and so its vectors) is fixed
-# only when it reads a single ordered partition; corpora up to this size train that way and
-# are exactly reproducible, larger ones are spread over ceil(tokens / this) tasks.
-TOKENS_PER_TASK = 5_000_000
+def context_counts(tokens: DataFrame, window: int) -> DataFrame:
+    """(word, context, n): how often two words stand at most ``window`` places apart."""
+    size = F.size("tokens")
+    pairs = F.flatten(F.array(*[
+        F.when(size > d, F.arrays_zip(F.slice("tokens", 1, size - d).alias("a"),
+                                      F.slice("tokens", F.lit(d + 1), size - d).alias("b")))
+        .otherwise(F.array().cast("array<struct<a:string,b:string>>")) for d in range(1, window + 1)]))
+    near = (tokens.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b").agg(F.count("*").alias("n")))
+    both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
+    return both.groupBy(F.col("a").alias("word"), F.col("b").alias("context")).agg(F.sum("n").alias("n"))
 
 
-def training_partitions(tokens: DataFrame, per_task: int = TOKENS_PER_TASK) -> int:
-    """Number of Word2Vec training partitions for the corpus size."""
-    n = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    return max(1, -(-int(n) // per_task))
+def word_vectors(tokens: DataFrame, dim: int = 50, window: int = 5, min_count: int = 5,
+                 seed: int = 42) -> DataFrame:
+    """(word, vector) of every word used at least ``min_count`` times.
 
-
-def fit_word2vec(tokens: DataFrame, dim: int = 50, window: int = 5, min_count: int = 5,
-                 seed: int = 42, partitions: int | None = None,
-                 max_iter: int = 1) -> Word2VecModel:
-    """Skip-gram vectors over (doc_id, tokens) rows.
-
-    Rows are put in doc_id order; with one partition the same input and seed give the same
-    vectors whatever the source layout. ``partitions`` defaults to ``training_partitions``.
+    A word's contexts are weighted by their positive pointwise mutual information with it and projected
+    to ``dim`` numbers: each context adds its weight to or takes it from each number, by bits of its
+    hash. Words with the same contexts so get similar vectors. The result depends on the counts and
+    the seed alone. A word without such contexts has zeros.
     """
-    partitions = partitions or training_partitions(tokens)
-    if partitions == 1:
-        stable = tokens.repartitionByRange(1, "doc_id").sortWithinPartitions("doc_id")
-    else:
-        stable = tokens.repartition(partitions, "doc_id").sortWithinPartitions("doc_id")
-    w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=seed,
-                   numPartitions=partitions, maxIter=max_iter, inputCol="tokens",
-                   outputCol="_v")
-    return w2v.fit(stable)
-
-
-def vector_table(model: Word2VecModel) -> DataFrame:
-    """(word, vector array<double>) of every word of the model."""
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    words = (tokens.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("_uses"))
+             .filter(F.col("_uses") >= min_count).select("word"))
+    counts = (context_counts(tokens, window).join(words, "word", "left_semi")
+              .join(words.withColumnRenamed("word", "context"), "context", "left_semi"))
+    totals = counts.groupBy("word").agg(F.sum("n").alias("_n"))
+    total = float(totals.agg(F.sum("_n")).first()[0] or 1)
+    weight = F.log(F.col("n") * F.lit(total) / (F.col("_n") * F.col("_m")))
+    weighted = (counts.join(totals, "word")
+                .join(totals.select(F.col("word").alias("context"), F.col("_n").alias("_m")), "context")
+                .withColumn("_w", F.greatest(weight, F.lit(0.0))))
+    signs = [F.when(F.getbit(F.xxhash64(F.lit(seed + i // 64), "context"), F.lit(i % 64)) == 1, F.col("_w"))
+             .otherwise(-F.col("_w")) for i in range(dim)]
+    sums = weighted.groupBy("word").agg(*[F.sum(s).alias(f"_{i}") for i, s in enumerate(signs)])
+    return words.join(sums, "word", "left").select("word", F.array(*[
+        F.coalesce(F.col(f"_{i}"), F.lit(0.0)) / F.lit(dim**0.5) for i in range(dim)]).alias("vector"))

@@ -102,6 +102,30 @@ def boilerplate_regexes(boilerplate: DataFrame, list_name: str) -> list[str]:
     return ["|".join(f"(?:{p})" for p in chunk) for chunk in chunks]
 
 
+def boilerplate_review(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Per pattern the documents over three words that it matches, those that no other pattern of its
+    list matches, and the distinct texts among them.
+
+    Each document is tested once, against all patterns; only its matches become rows.
+    """
+    patterns = boilerplate.select("pattern_id", "list_name", "pattern").collect()
+    hits = F.array_compact(F.array(*[
+        F.when(F.col("pr_risk_comments").rlike(p["pattern"]),
+               F.struct(F.lit(p["pattern_id"]).alias("pattern_id"), F.lit(p["list_name"]).alias("list_name")))
+        for p in patterns]))
+    found = (docs.filter(word_count("pr_risk_comments") > 3)
+             .select(F.xxhash64("pr_risk_comments").alias("_text"), hits.alias("_hits"))
+             .select("_text", "_hits", F.explode("_hits").alias("_hit"))
+             .select("_text", F.col("_hit.pattern_id").alias("pattern_id"),
+                     F.size(F.filter("_hits", lambda h: h["list_name"] == F.col("_hit.list_name"))).alias("_n"))
+             .groupBy("pattern_id", "_text").agg(F.count("*").alias("n"), F.count_if(F.col("_n") == 1).alias("only"))
+             .groupBy("pattern_id").agg(F.sum("n").alias("n"), F.sum("only").alias("only"), F.count("*").alias("texts")))
+    number = lambda c, name: F.coalesce(c, F.lit(0)).cast("long").alias(name)
+    return boilerplate.join(found, "pattern_id", "left").select(
+        "pattern_id", "list_name", "pattern", number("n", "n_documents"), number("only", "n_only"),
+        number("texts", "n_comments"))
+
+
 def risk_comments(docs: DataFrame, boilerplate: DataFrame, list_name: str = "short") -> DataFrame:
     """Clean documents: more than three words and no boilerplate pattern of the list.
 

@@ -1,4 +1,4 @@
-"""Plan helpers shared by the operators: size-checked broadcasts and per-group top-k."""
+"""Plan helpers shared by the operators: inlined lookup lists and per-group top-k."""
 
 from __future__ import annotations
 
@@ -7,28 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side table (rows) that is shipped to every executor or inlined into an expression.
-MAX_BROADCAST_ROWS = 200_000
+def lookup_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a hand-kept lookup list, to inline them into an expression.
 
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small; otherwise let the planner shuffle.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on large inputs.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def small_values(df: DataFrame, column: str, max_rows: int = MAX_BROADCAST_ROWS) -> list | None:
-    """Distinct values of one column of a side table, or None when there are too many.
-
-    Used to inline a lookup list into an expression (a hashed ``IN`` set) instead of joining.
+    Only for lists that people maintain; vocabularies grow with the data and are joined instead.
     """
-    values = df.select(column).distinct().limit(max_rows + 1).collect()
-    if len(values) > max_rows:
-        return None
-    return [r[0] for r in values]
+    return [r[0] for r in df.select(column).distinct().collect()]
 
 
 def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
@@ -43,14 +27,3 @@ def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k:
     w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
     fn = F.rank() if ties else F.row_number()
     return df.withColumn(rank_col, fn.over(w)).filter(F.col(rank_col) <= k)
-
-
-def kth_value_threshold(df: DataFrame, value_col: str, k: int) -> float | int | None:
-    """The k-th largest value of a column (duplicates counted), or None with fewer rows.
-
-    Rows with value >= this threshold are exactly those of rank <= k with ties kept.
-    """
-    rows = df.select(value_col).orderBy(F.col(value_col).desc()).limit(k).collect()
-    if not rows:
-        return None
-    return rows[-1][0] if len(rows) == k else rows[-1][0]

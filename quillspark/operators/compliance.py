@@ -65,7 +65,7 @@ def stratified_split(labelled: DataFrame, seed: int = 547, share: float = 0.75)
 def class_word_counts(labelled: DataFrame, stop_words: DataFrame) -> DataFrame:
     """(compliance, word, y): word counts per class, 'general' stop words removed."""
     docs = remove_words(with_tokens(labelled, "text"), "tokens",
-                        stop_set(stop_words, ["general"]), "doc_id")
+                        stop_set(stop_words, ["general"]))
     return (docs.select("compliance", F.explode("tokens").alias("word"))
             .groupBy("compliance", "word").agg(F.count(F.lit(1)).alias("y")))
 
@@ -198,3 +198,33 @@ def train_words(labelled: DataFrame, split: DataFrame, stop_words: DataFrame) ->
     train = labelled.join(split.filter(F.col("split") == "train"), "doc_id", "left_semi")
     return min_count_tokens(train, stop_words)
 
+
+
+def latest_answers(valid: DataFrame) -> DataFrame:
+    """The last submitted answer per team, publication date and indicator; ties go to the larger id."""
+    answer = F.struct("submitted_at", "decl_id", "service_name", "crg", "poc", "value")
+    return (valid.groupBy("team_id", "publish_date", "indicator_code").agg(F.max(answer).alias("_a"))
+            .select("team_id", "publish_date", "indicator_code", "_a.*"))
+
+
+REPORT_LEVELS = {"all": None, "poc": "poc", "crg": "crg", "service": "service_name",
+                 "indicator": "indicator_code"}
+
+
+def compliance_report(valid: DataFrame) -> DataFrame:
+    """Answers, compliant answers and teams per year, for all rows and for each member of a dimension.
+
+    Answers are counted per team first, so a member with very many answers is spread over its teams.
+    """
+    levels = F.array(*[F.struct(F.lit(level).alias("level"),
+                                (F.col(column) if column else F.lit(level)).alias("name"))
+                       for level, column in REPORT_LEVELS.items()])
+    return (latest_answers(valid).filter(F.col("value").isNotNull())
+            .select(F.year("publish_date").alias("year"), "team_id", "value", F.explode(levels).alias("_l"))
+            .filter(F.col("_l.name").isNotNull())
+            .groupBy(F.col("_l.level").alias("level"), F.col("_l.name").alias("name"), "year", "team_id")
+            .agg(F.count("*").alias("_n"), F.count_if(F.col("value") == 1).alias("_c"))
+            .groupBy("level", "name", "year")
+            .agg(F.sum("_n").alias("n_answers"), F.sum("_c").alias("n_compliant"), F.count("*").alias("n_teams"))
+            .select("level", "name", "year", "n_answers", "n_compliant",
+                    (100 * F.col("n_compliant") / F.col("n_answers")).alias("percent_compliant"), "n_teams"))

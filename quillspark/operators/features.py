@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quillspark.functions.text import (
     LETTER_RUN, count_char, count_extra_whitespace, count_matching, letter_tokens,
 )
-from quillspark.operators.common import checked_broadcast
 
 TEXT_FEATURES = ["n_chars", "n_words", "n_uq_words", "n_commas", "n_periods", "n_exclaims",
                  "n_digits", "n_caps", "n_lowers", "n_nonascii", "n_extraspaces"]
@@ -45,8 +44,8 @@ def lexicon_features(labelled: DataFrame, lexicon: DataFrame) -> DataFrame:
     words = (labelled.select("doc_id", F.explode(letter_tokens("text")).alias("word"))
              .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n")))
     lex = lexicon.select("word", "word_class", "polarity")
-    classes = checked_broadcast(lex.select("word", "word_class").distinct())
-    polarity = checked_broadcast(lex.groupBy("word").agg(F.sum("polarity").alias("_pol")))
+    classes = lex.select("word", "word_class").distinct()
+    polarity = lex.groupBy("word").agg(F.sum("polarity").alias("_pol"))
     per_class = (words.join(classes, "word")
                  .groupBy("doc_id")
                  .agg(*[F.sum(F.when(F.col("word_class") == c, F.col("n")).otherwise(0))

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillspark.operators.common import small_values, top_k
-from quillspark.operators.tokens import STOP_LISTS, bigrams, remove_words, stop_set, with_tokens
+from quillspark.operators.common import top_k
+from quillspark.operators.tokens import (STOP_LISTS, bigrams, remove_vocabulary, remove_words,
+                                        stop_set, with_tokens)
 
 
 def place_words(place_names: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -25,44 +26,46 @@ def place_words(place_names: DataFrame) -> tuple[DataFrame, DataFrame]:
     return one.distinct(), two.distinct()
 
 
-def dtm_terms(clean: DataFrame, stop_words: DataFrame, place_names: DataFrame | None,
-              lists: Sequence[str] = STOP_LISTS, ngrams: int = 2,
-              extra_stop: DataFrame | None = None) -> DataFrame:
-    """Per document the array ``terms`` of unigrams (and bigrams when ``ngrams`` is 2).
-
-    Stop words of ``lists``, ``extra_stop`` words and one-word place names are removed before
-    pairing; bigrams equal to a two-word place name are dropped.
-    """
+def document_tokens(clean: DataFrame, stop_words: DataFrame, place_names: DataFrame | None,
+                    lists: Sequence[str] = STOP_LISTS, extra_stop: DataFrame | None = None) -> DataFrame:
+    """(doc_id, tokens) without the stop words of ``lists``, one-word place names and ``extra_stop``
+    words; the last may be any part of the vocabulary."""
     removal = stop_set(stop_words, lists)
-    two_word = None
     if place_names is not None:
-        one_word, two_word = place_words(place_names)
-        removal = removal.unionByName(one_word)
+        removal = removal.unionByName(place_words(place_names)[0])
+    docs = remove_words(with_tokens(clean), "tokens", removal)
     if extra_stop is not None:
-        removal = removal.unionByName(extra_stop.select("word"))
-    docs = remove_words(with_tokens(clean), "tokens", removal.distinct(), "doc_id")
-    if ngrams < 2:
-        return docs.select("doc_id", F.col("tokens").alias("terms"))
-    pairs = bigrams("tokens")
-    if two_word is not None:
-        places = small_values(two_word, "word")
-        if places:
-            pairs = F.filter(pairs, lambda p: ~p.isin(places))
-    return docs.select("doc_id", F.concat("tokens", pairs).alias("terms"))
+        docs = remove_vocabulary(docs, "tokens", extra_stop, "doc_id")
+    return docs.select("doc_id", "tokens")
 
 
 def build_dtm(clean: DataFrame, stop_words: DataFrame, place_names: DataFrame | None,
               min_count: int = 2, lists: Sequence[str] = STOP_LISTS, ngrams: int = 2,
               extra_stop: DataFrame | None = None) -> DataFrame:
-    """Long matrix (doc_id, term, n) keeping terms whose corpus count exceeds ``min_count``."""
-    terms = dtm_terms(clean, stop_words, place_names, lists, ngrams, extra_stop)
-    counts = (terms.select("doc_id", F.explode("terms").alias("term"))
+    """Long matrix (doc_id, term, n) of single words and, with ``ngrams`` 2, adjacent pairs.
+
+    Pairs equal to a two-word place name are dropped, then terms whose corpus count is not above
+    ``min_count``.
+    """
+    docs = document_tokens(clean, stop_words, place_names, lists, extra_stop)
+    terms = F.col("tokens") if ngrams < 2 else F.concat("tokens", bigrams("tokens"))
+    counts = (docs.select("doc_id", F.explode(terms).alias("term"))
               .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    if ngrams > 1 and place_names is not None:
+        places = place_words(place_names)[1].withColumnRenamed("word", "term")
+        counts = counts.join(places, "term", "left_anti")
     vocab = (counts.groupBy("term").agg(F.sum("n").alias("_total"))
              .filter(F.col("_total") > min_count).select("term"))
     return counts.join(vocab, "term", "left_semi").select("doc_id", "term", "n")
 
 
+def theme_matrix(clean: DataFrame, stop_words: DataFrame, place_names: DataFrame,
+                 service_words: DataFrame, min_count: int = 5) -> DataFrame:
+    """Single-word matrix without words that share a stem with a service name (``service_words``), so
+    that topics show themes rather than services."""
+    return build_dtm(clean, stop_words, place_names, min_count, ngrams=1, extra_stop=service_words)
+
+
 def vocabulary(dtm: DataFrame) -> DataFrame:
     """Terms of the matrix with their corpus counts (term, n)."""
     return dtm.groupBy("term").agg(F.sum("n").alias("n"))

@@ -45,6 +45,22 @@ def modelled_comments(ranked: DataFrame, clean: DataFrame, named: DataFrame,
                     "comment", "topic_name"))
 
 
+def dashboard_facts(modelled: DataFrame, words: DataFrame, clean: DataFrame,
+                    declarations: DataFrame) -> DataFrame:
+    """``modelled`` with each topic's explaining words and the service label: the service's name and,
+    where there is one, the greatest subservice among the declarations of the document."""
+    key = ["service_name", "team_id", "publish_on", "comment"]
+    subservices = (declarations.filter(F.col("subservice_name").isNotNull())
+                   .groupBy("service_name", "team_id", "publish_on", F.col("pr_risk_comments").alias("comment"))
+                   .agg(F.max("subservice_name").alias("_sub")))
+    labels = (clean.select("doc_id", *key).join(subservices, key, "left")
+              .select("doc_id", F.concat_ws(" ", "service_name", "_sub").alias("service")))
+    return (modelled.join(labels, "doc_id")
+            .join(words.select("doc_id", "topic_n", "words"), ["doc_id", "topic_n"], "left")
+            .select("doc_id", "topic", "topic_n", "probability", "words", "team_id", "team_name", "service",
+                    "crg", "poc", "year", "comment", "topic_name"))
+
+
 LEVELS = (("service", "service_name"), ("crg", "crg"), ("poc", "poc"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import letter_tokens, plural_stem
-from quillspark.operators.common import small_values, top_k
+from quillspark.operators.common import lookup_values, top_k
 
 STOP_LISTS = ("general", "extended", "domain")
 KEEP_LIST = "keep"
@@ -32,23 +32,21 @@ def keep_words(stop_words: DataFrame) -> DataFrame:
     return stop_set(stop_words, [KEEP_LIST])
 
 
-def remove_words(df: DataFrame, tokens_col: str, words: DataFrame, key_col: str) -> DataFrame:
-    """Drop from the token array every token found in ``words`` (a one-column ``word`` table),
-    keeping the order of the others.
+def remove_words(df: DataFrame, tokens_col: str, words: DataFrame) -> DataFrame:
+    """Drop from the token array every token of a hand-kept list (column ``word``), keeping the order
+    of the others. The list becomes part of the expression, so no join and no shuffle happen."""
+    values = lookup_values(words, "word")
+    return df.withColumn(tokens_col, F.filter(tokens_col, lambda t: ~t.isin(values))) if values else df
 
-    A small word list is inlined as a hashed ``IN`` set inside ``filter`` on the array, so no
-    join and no shuffle happen. A word list too large to inline is anti-joined against the
-    exploded positions and the arrays are rebuilt per document, in position order.
+
+def remove_vocabulary(df: DataFrame, tokens_col: str, words: DataFrame, key_col: str) -> DataFrame:
+    """Drop every token found in ``words``, a part of the vocabulary that grows with the data.
+
+    Token positions are anti-joined with the words; each document's tokens are then put back in order.
     """
-    values = small_values(words, "word")
-    if values is not None:
-        if not values:
-            return df
-        return df.withColumn(tokens_col, F.filter(tokens_col, lambda t: ~t.isin(values)))
-    exploded = df.select(key_col, F.posexplode(tokens_col).alias("_pos", "word"))
-    kept = (exploded.join(words, "word", "left_anti")
-            .groupBy(key_col)
-            .agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_t")))
+    kept = (df.select(key_col, F.posexplode(tokens_col).alias("_pos", "word"))
+            .join(words.select("word"), "word", "left_anti")
+            .groupBy(key_col).agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_t")))
     return (df.drop(tokens_col).join(kept, key_col, "left")
             .withColumn(tokens_col, F.coalesce(F.col("_t.word"), F.array().cast("array<string>")))
             .drop("_t"))
@@ -91,7 +89,7 @@ def token_counts(clean: DataFrame) -> DataFrame:
 def tokens_no_stop(clean: DataFrame, stop_words: DataFrame,
                    lists: Sequence[str] | None = None) -> DataFrame:
     """(doc_id, word, n) after removing the stop words of ``lists`` (default all but 'keep')."""
-    docs = remove_words(with_tokens(clean), "tokens", stop_set(stop_words, lists), "doc_id")
+    docs = remove_words(with_tokens(clean), "tokens", stop_set(stop_words, lists))
     return count_terms(docs, "tokens")
 
 
@@ -116,7 +114,7 @@ def tidy_comments(clean: DataFrame, stop_words: DataFrame, prefix_service: bool
     """
     text = (F.concat_ws(" ", "service_name", "comment") if prefix_service else F.col("comment"))
     docs = remove_words(clean.select("doc_id", letter_tokens(text).alias("tokens")),
-                        "tokens", stop_set(stop_words), "doc_id")
+                        "tokens", stop_set(stop_words))
     words = count_terms(docs, "tokens")
     frequent = frequent_words(words, stop_words).select("word")
     return words.join(frequent, "word", "left_anti").select("doc_id", "word", "n")
@@ -152,7 +150,7 @@ def vocab_band(counts: DataFrame, low: int = 11, high: int = 1500) -> DataFrame:
 
 def bigram_counts(clean: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Corpus counts of adjacent word pairs after stop-word removal (all lists but 'keep')."""
-    docs = remove_words(with_tokens(clean), "tokens", stop_set(stop_words), "doc_id")
+    docs = remove_words(with_tokens(clean), "tokens", stop_set(stop_words))
     pairs = count_terms(docs.withColumn("pairs", bigrams("tokens")), "pairs", name="bigram")
     return corpus_counts(pairs, "bigram")
 
@@ -161,7 +159,7 @@ def min_count_tokens(labelled: DataFrame, stop_words: DataFrame, min_total: int
     """(doc_id, word, n) of labelled comments, 'general' stop words removed, keeping words
     used more than ``min_total`` times over all these documents."""
     docs = remove_words(with_tokens(labelled, "text"), "tokens",
-                        stop_set(stop_words, ["general"]), "doc_id")
+                        stop_set(stop_words, ["general"]))
     rows = count_terms(docs, "tokens")
     frequent = (rows.groupBy("word").agg(F.sum("n").alias("_total"))
                 .filter(F.col("_total") > min_total).select("word"))

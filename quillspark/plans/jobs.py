@@ -9,29 +9,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.models.jobs import batch_outputs, models_dir
 from quillspark.operators import comments as C
 from quillspark.operators import reports as R
 from quillspark.operators import topics as T
 from quillspark.plans import queries as q
-from quillspark.session import job_dir, shared_dir
+from quillspark.session import job_dir
 from quillspark.sources import ingest as I
-from quillspark.streaming.jobs import CURRENT_KEYS, LATEST, PARTITION, current_rows
-from quillspark.streaming.merge import merge_into
+from quillspark.sources.versions import commit, new_version
+from quillspark.streaming.jobs import CURRENT_KEYS, LATEST, current_rows
+from quillspark.streaming.merge import KeyedTable
 
 
 def upsert_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str) -> DataFrame:
     """Merge raw declaration batches, in the given order, into ``out_dir``/current.
 
-    Invalid rows are skipped (the ingest job quarantines them); the change log of replaced
-    decl_ids goes to ``out_dir``/changelog. Returns the current table.
+    Invalid rows are skipped (the ingest job quarantines them); replaced decl_ids are kept as the
+    table's changes. Returns the current table.
     """
-    table = os.path.join(out_dir, "current")
+    table = KeyedTable(spark, os.path.join(out_dir, "current"))
     for i, batch in enumerate(batches):
-        merge_into(current_rows(I.valid_declarations(batch)), table, CURRENT_KEYS,
-                   PARTITION, LATEST, os.path.join(out_dir, "_staging", f"current-{i}"),
-                   changelog_path=os.path.join(out_dir, "changelog"), change_id=["decl_id"],
-                   batch_id=i)
-    return spark.read.parquet(table).select(
+        table.merge(current_rows(I.valid_declarations(batch)), CURRENT_KEYS, LATEST, ["decl_id"], i)
+    return table.read().select(
         "team_id", "publish_date", "indicator_code", "decl_id", "service_name",
         "subservice_name", "crg", "poc", "team_name", "indicator_name", "value", "score",
         "pr_risk_comments", "user_comments", "submitted_at")
@@ -46,24 +45,25 @@ def upsert_declarations(spark, tables_dir):
     return upsert_batches(spark, batches, job_dir(spark, "upsert_declarations"))
 
 
-def dashboard_refresh(spark, tables_dir, k: int = q.SEED_MODEL_K):
-    """Rebuild the dashboard tables of the k-topic model; only that k's partitions change."""
-    t = q.Tables(spark, tables_dir)
-    dtm, model = q._seed(t)
-    summary = q._summary(t, dtm, model)
-    ranked = T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), k))
-    named = R.named_topics(summary, t.topic_names, k)
-    modelled = R.modelled_comments(ranked, t.clean, named, t.declarations)
-    base = os.path.join(shared_dir(spark), "dashboards")
-
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        path = os.path.join(base, name)
-        (df.withColumn("model_k", F.lit(int(k))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("model_k").parquet(path))
-        return spark.read.parquet(path).filter(F.col("model_k") == F.lit(int(k))).drop("model_k")
+def dashboard_refresh(spark, tables_dir, k: int | None = None):
+    """Rebuild the dashboard tables of one topic model; only the tables of its k change.
 
-    fact = publish("modelled_comments", modelled)
-    publish("topic_summary", summary)
-    publish("topic_terms", T.topic_terms(T.phi(model), T.gamma(model)))
-    publish("dimension_hierarchy", C.dimension_hierarchy(t.declarations))
-    return R.topics_by_dimension(fact)
+    ``k`` names the batch topic job whose written outputs are used; without it the topics are the
+    programmes of care.
+    """
+    t = q.Tables(spark, tables_dir)
+    if k is None:
+        dtm, model = q._seed(t)
+        k = T.n_topics(model)
+    else:
+        dtm, model = batch_outputs(t, k)
+    fact, summary = q._modelled_of(t, dtm, model)
+    tables = {"modelled_comments": fact, "topic_summary": summary,
+              "topic_terms": T.topic_terms(T.phi(model), T.gamma(model)),
+              "dimension_hierarchy": C.dimension_hierarchy(t.declarations)}
+    folder = os.path.join(models_dir(t, "dashboards"), f"k={k}")
+    path = new_version(folder)
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(path, name))
+    commit(spark, folder, path)
+    return R.topics_by_dimension(spark.read.parquet(os.path.join(path, "modelled_comments")))

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillspark.operators import comments as C
 from quillspark.operators import compliance as P
@@ -31,7 +32,6 @@ DEFAULT_POC = "Cancer"
 DEFAULT_CRG = "Radiotherapy"
 DEFAULT_SERVICE = "Haemodialysis Satellite Units"
 DEFAULT_TOPIC = 1
-SEED_MODEL_K = 6
 
 
 class Tables:
@@ -91,8 +91,12 @@ def _summary(t: Tables, dtm: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _modelled(t: Tables) -> tuple[DataFrame, DataFrame]:
-    dtm, model = _seed(t)
-    k = SEED_MODEL_K
+    return _modelled_of(t, *_seed(t))
+
+
+def _modelled_of(t: Tables, dtm: DataFrame, model: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fact table and the topic summary of a model."""
+    k = T.n_topics(model)
     ranked = T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), k))
     summary = _summary(t, dtm, model)
     named = R.named_topics(summary, t.topic_names, k)
@@ -110,6 +114,13 @@ def ingest_declarations(spark, tables_dir):
     return spark.read.parquet(paths["clean"]).select(*I.OUTPUT_COLUMNS)
 
 
+def ingest_declarations_csv(spark, tables_dir):
+    """The ingest job over raw CSV files, in UTF-8 or latin1."""
+    paths = I.run_ingest(spark, I.read_exports(Tables(spark, tables_dir).declaration_exports),
+                         job_dir(spark, "ingest_declarations_csv"))
+    return spark.read.parquet(paths["clean"]).select(*I.OUTPUT_COLUMNS)
+
+
 def invalid_declarations(spark, tables_dir):
     """Quarantine: declaration rows failing validation with the first failing reason."""
     return I.invalid_declarations(Tables(spark, tables_dir).declarations)
@@ -152,6 +163,12 @@ def risk_comments(spark, tables_dir):
     return Tables(spark, tables_dir).clean
 
 
+def boilerplate_review(spark, tables_dir):
+    """What each boilerplate pattern removes, and what no other pattern of its list would."""
+    t = Tables(spark, tables_dir)
+    return C.boilerplate_review(t.docs, t.boilerplate)
+
+
 def comment_sample(spark, tables_dir):
     """A reproducible sample of clean risk comments for reading."""
     return C.comment_sample(Tables(spark, tables_dir).clean)
@@ -230,6 +247,14 @@ def build_dtm(spark, tables_dir):
     return Tables(spark, tables_dir).dtm
 
 
+def theme_matrix(spark, tables_dir):
+    """Single-word matrix of the strictly cleaned comments, without words of service names."""
+    t = Tables(spark, tables_dir)
+    clean = C.risk_comments(t.docs, t.boilerplate, "long")
+    service_words = K.dimension_stop_words(K.token_counts(clean), t.declarations)
+    return M.theme_matrix(clean, t.stop_words, t.place_names, service_words)
+
+
 def term_doc_freq(spark, tables_dir):
     """Per term: corpus count, document frequency and idf."""
     return M.term_doc_freq(Tables(spark, tables_dir).dtm)
@@ -262,7 +287,7 @@ def topic_terms(spark, tables_dir):
 def predict_dot(spark, tables_dir):
     """Topic shares of each document by the dot method with the model's gamma."""
     dtm, model = _seed(Tables(spark, tables_dir))
-    return T.predict_dot(dtm, T.gamma(model), SEED_MODEL_K)
+    return T.predict_dot(dtm, T.gamma(model), T.n_topics(model))
 
 
 def doc_topic_rank(spark, tables_dir):
@@ -273,7 +298,7 @@ def doc_topic_rank(spark, tables_dir):
 def topic_words_per_doc(spark, tables_dir):
     """Explaining words of each document's top three topics."""
     dtm, model = _seed(Tables(spark, tables_dir))
-    ranked = T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), SEED_MODEL_K))
+    ranked = T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), T.n_topics(model)))
     return T.topic_words_per_doc(dtm, ranked, T.phi(model))
 
 
@@ -286,13 +311,13 @@ def topic_coherence(spark, tables_dir):
 def topic_r2(spark, tables_dir):
     """Share of the document-term counts explained by the topic model."""
     dtm, model = _seed(Tables(spark, tables_dir))
-    return Q.topic_r2(dtm, T.theta(model), T.phi(model), SEED_MODEL_K)
+    return Q.topic_r2(dtm, T.theta(model), T.phi(model), T.n_topics(model))
 
 
 def topic_loglik(spark, tables_dir):
     """Log-likelihood and perplexity of the counts under the topic model."""
     dtm, model = _seed(Tables(spark, tables_dir))
-    return Q.topic_loglik(dtm, T.theta(model), T.phi(model), SEED_MODEL_K)
+    return Q.topic_loglik(dtm, T.theta(model), T.phi(model), T.n_topics(model))
 
 
 def topic_hellinger(spark, tables_dir):
@@ -318,7 +343,7 @@ def typical_comments(spark, tables_dir):
     """The comments most typical of each topic (top sixty by share, ties kept)."""
     t = Tables(spark, tables_dir)
     dtm, model = _seed(t)
-    return T.typical_comments(T.predict_dot(dtm, T.gamma(model), SEED_MODEL_K), t.clean)
+    return T.typical_comments(T.predict_dot(dtm, T.gamma(model), T.n_topics(model)), t.clean)
 
 
 # --- dashboard tables ---------------------------------------------------------------------
@@ -327,7 +352,7 @@ def named_topics(spark, tables_dir):
     """Topics with their hand-written names, descriptions and groups."""
     t = Tables(spark, tables_dir)
     dtm, model = _seed(t)
-    return R.named_topics(_summary(t, dtm, model), t.topic_names, SEED_MODEL_K)
+    return R.named_topics(_summary(t, dtm, model), t.topic_names, T.n_topics(model))
 
 
 def topic_group_rollup(spark, tables_dir):
@@ -340,6 +365,20 @@ def modelled_comments(spark, tables_dir):
     return _modelled(Tables(spark, tables_dir))[0]
 
 
+def dashboard_facts(spark, tables_dir):
+    """The dashboard's table: documents by topic with the words that explain each topic and the full
+    service label. Written by number of topics."""
+    t = Tables(spark, tables_dir)
+    dtm, model = _seed(t)
+    modelled, _ = _modelled_of(t, dtm, model)
+    ranked = modelled.select("doc_id", "topic", "probability", "topic_n")
+    words = T.topic_words_per_doc(dtm, ranked, T.phi(model))
+    facts = R.dashboard_facts(modelled, words, t.clean, t.declarations)
+    path = job_dir(spark, "dashboard_facts")
+    facts.withColumn("model_k", F.lit(T.n_topics(model))).write.partitionBy("model_k").parquet(path)
+    return spark.read.parquet(path).drop("model_k")
+
+
 def topics_by_dimension(spark, tables_dir):
     """Topic mass per year for every service, clinical reference group and programme."""
     return R.topics_by_dimension(modelled_comments(spark, tables_dir))
@@ -460,6 +499,12 @@ def suspected_noncompliance(spark, tables_dir):
     return P.suspected_noncompliance(_classified(t), t.labelled, t.declarations)
 
 
+def compliance_report(spark, tables_dir):
+    """Yearly compliance rates of the latest answers: overall, by programme, clinical reference group,
+    service and indicator."""
+    return P.compliance_report(I.valid_declarations(Tables(spark, tables_dir).declarations))
+
+
 # --- text features ----------------------------------------------------------------------------
 
 def text_features(spark, tables_dir):

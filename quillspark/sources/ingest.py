@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from quillspark.functions.text import publish_date
-from quillspark.sources.tables import read_declarations_csv, write_table
+from quillspark.sources.schemas import DECLARATIONS
+from quillspark.sources.tables import write_table
 
 OUTPUT_COLUMNS = ["decl_id", "team_id", "team_name", "service_name", "subservice_name", "crg",
                   "poc", "publish_date", "indicator_code", "indicator_name", "value", "score",
@@ -48,13 +50,32 @@ def invalid_declarations(declarations: DataFrame) -> DataFrame:
             .dropDuplicates(["decl_id"]))
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet",
-             encoding: str = "UTF-8") -> DataFrame:
-    """Read a raw export with the fixed schema: Parquet, or CSV in UTF-8 or latin1."""
-    from quillspark.sources.schemas import DECLARATIONS
-    if fmt == "csv":
-        return read_declarations_csv(spark, path, encoding)
-    return spark.read.schema(DECLARATIONS).parquet(path)
+# A record ends at a line break outside quotes; a field is quoted, with inner quotes doubled, or plain.
+RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def read_exports(exports: DataFrame) -> DataFrame:
+    """Declarations in a table of CSV files (encoding, content), with the fixed schema.
+
+    The first record of a file is its header. A field that is NA, quoted or not, is null. An empty one
+    is null in columns of numbers and times and an empty text elsewhere. A value that does not fit
+    its column's type is null.
+    """
+    text = F.when(F.col("encoding") == "latin1", F.decode("content", "ISO-8859-1")).otherwise(
+        F.decode("content", "UTF-8"))
+    records = exports.select(F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)))
+                             .alias("_line", "_record")).filter("_line > 0")
+    line = F.concat(F.lit(","), F.regexp_replace("_record", r"\r$", ""))
+    fields = records.select(F.regexp_extract_all(line, F.lit(FIELD), F.lit(1)).alias("_f"))
+
+    def value(i: int, field: StructField) -> Column:
+        raw = F.get("_f", F.lit(i))
+        plain = F.when(raw.startswith('"'), F.replace(raw.substr(F.lit(2), F.length(raw) - 2),
+                                                      F.lit('""'), F.lit('"'))).otherwise(raw)
+        return F.when(plain != "NA", plain).try_cast(field.dataType).alias(field.name)
+
+    return fields.select(*[value(i, f) for i, f in enumerate(DECLARATIONS)])
 
 
 def run_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:

@@ -4,8 +4,14 @@ import datetime as dt
 import itertools
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from quillspark.plans.jobs import upsert_batches
+from quillspark.sources import versions
 from quillspark.sources.schemas import DECLARATIONS
+from quillspark.streaming import merge
+from quillspark.streaming.merge import KeyedTable
 
 
 def _row(decl_id, team, ind, submitted_day, value, publish_on="01/04/2019"):
@@ -52,6 +58,42 @@ def test_replayed_batch_changes_nothing(spark, scratch):
 
 
 def test_change_log_lists_replaced_ids(spark, scratch):
-    _current(spark, [ROWS[:1], ROWS[1:]], scratch, "log")
-    log = spark.read.parquet(os.path.join(scratch, "log", "changelog"))
-    assert sorted(r.decl_id for r in log.collect()) == [1]
+    _current(spark, [ROWS[:1], ROWS[1:], ROWS[1:]], scratch, "log")
+    log = KeyedTable(spark, os.path.join(scratch, "log", "current")).changes()
+    assert [(r.decl_id, r.batch_id) for r in log.collect()] == [(1, 1)]
+
+
+@pytest.mark.parametrize("before", [0, 1])
+@pytest.mark.parametrize("stop", ["rows", "changes", "commit", "after"])
+def test_stopped_merge_is_repeated_without_loss(spark, scratch, monkeypatch, before, stop):
+    """A merge that breaks off at any point, the first one included, leaves a table that the same
+    batch can be applied to again."""
+    class Stop(Exception):
+        pass
+
+    def broken(real, name):
+        def call(self, path, *args, **kwargs):
+            result = real(self, path, *args, **kwargs)
+            if str(path).endswith(name):
+                raise Stop
+            return result
+        return call
+
+    batches = [spark.createDataFrame(rows, DECLARATIONS) for rows in (ROWS[:3], ROWS[3:])]
+    path = os.path.join(scratch, "table")
+    upsert_batches(spark, batches[:before], path) if before else None
+    with monkeypatch.context() as patch:
+        if stop in ("rows", "changes"):
+            patch.setattr(DataFrameWriter, "parquet", broken(DataFrameWriter.parquet, stop))
+        else:
+            def commit(spark, folder, value):
+                if stop == "after":
+                    versions.commit(spark, folder, value)
+                raise Stop
+            patch.setattr(merge, "commit", commit)
+        try:
+            upsert_batches(spark, batches[before:before + 1], path)
+        except Stop:
+            pass
+    out = upsert_batches(spark, batches[before:], path)
+    assert {(r.team_id, r.indicator_code): r.decl_id for r in out.collect()} == EXPECTED

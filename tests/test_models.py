@@ -90,13 +90,28 @@ def test_coefficient_table_has_intercept_and_every_word(spark):
     assert penalty in L.LASSO_PATH
 
 
-def test_word_vectors_reproducible(spark):
-    clean = spark.createDataFrame([(d, t) for d, t in DOCS.items()] * 3,
-                                  "doc_id long, comment string")
-    clean = clean.withColumn("doc_id", F.monotonically_increasing_id())
+def test_fit_does_not_depend_on_row_layout(spark):
+    dtm = _dtm(spark)
+    vocab = lda.vocabulary_list(dtm)
+    fits = [lda.fit(lda.count_vectors(dtm.repartition(n), vocab).cache(), 2, 0.1, 0.05, 3, 30)
+            .topicsMatrix().toArray() for n in (1, 5)]
+    assert (abs(fits[0] - fits[1]) < 1e-6).all()
+
+
+def test_word_vectors(spark):
+    texts = [(i, text) for i, text in enumerate([*DOCS.values()] * 3 + ["rare wait"])]
+    clean = spark.createDataFrame(texts, "doc_id long, comment string")
     stop = spark.createDataFrame([("the", "general")], "word string, list_name string")
-    tokens = V.training_tokens(clean, stop)
-    a = {r.word: r.vector for r in V.vector_table(V.fit_word2vec(tokens, 8, 2, 1, 5)).collect()}
-    b = {r.word: r.vector for r in V.vector_table(V.fit_word2vec(tokens, 8, 2, 1, 5)).collect()}
+    a, b = ({r.word: r.vector for r in V.word_vectors(V.training_tokens(rows, stop), 64, 2, 3).collect()}
+            for rows in (clean, clean.repartition(5)))
     assert set(a) == {"wait", "delay", "queue", "staff", "nurse", "rota"}
     assert all(a[w] == pytest.approx(b[w], abs=1e-9) for w in a)
+    cosine = lambda x, y: sum(p * q for p, q in zip(a[x], a[y])) / (
+        sum(p * p for p in a[x]) * sum(q * q for q in a[y])) ** 0.5
+    assert min(cosine("wait", "delay"), cosine("staff", "nurse")) > cosine("wait", "rota")
+
+
+def test_context_counts_by_hand(spark):
+    tokens = spark.createDataFrame([(["a", "b", "a"],), (["a"],), ([],)], "tokens array<string>")
+    got = {(r.word, r.context): r.n for r in V.context_counts(tokens, 2).collect()}
+    assert got == {("a", "b"): 2, ("b", "a"): 2, ("a", "a"): 2}
