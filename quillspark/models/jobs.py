@@ -6,7 +6,6 @@ tables are saved under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime
-import hashlib
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -69,16 +68,8 @@ VECTOR_SEED = 42
 DEFAULT_WORD = "delays"
 
 
-SOURCES = ("declarations", "boilerplate", "stop_words", "place_names", "lexicon")
-
-
 def models_dir(t: Tables, *parts: str) -> str:
-    """Folder of a model of the tables' present content: a count and a sum of row hashes, which do not
-    depend on row order, name it. Changed tables have other folders."""
-    if not hasattr(t, "content"):
-        sums = [getattr(t, name).agg(F.count("*"), F.sum(F.xxhash64(*getattr(t, name).columns).cast("decimal(38,0)")))
-                .head() for name in SOURCES]
-        t.content = hashlib.md5(str([tuple(s) for s in sums]).encode()).hexdigest()[:16]
+    """Folder of a model of the tables' present content; changed tables have other folders."""
     return os.path.join(shared_dir(t.spark), "models", t.content, *parts)
 
 

@@ -8,6 +8,7 @@ default parameters. The reporting queries use the deterministic programme-of-car
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -48,6 +49,17 @@ class Tables:
         setattr(self, name, df)
         return df
 
+    @cached_property
+    def content(self) -> str:
+        """A name for what the tables hold now: a digest of each table's row count and sum of row
+        hashes, which do not depend on row order."""
+        sums = []
+        for name in ("declarations", "boilerplate", "stop_words", "place_names", "lexicon"):
+            table = getattr(self, name)
+            row = F.xxhash64(*table.columns).cast("decimal(38,0)")
+            sums.append(tuple(table.agg(F.count("*"), F.sum(row)).head()))
+        return hashlib.md5(str(sums).encode()).hexdigest()[:16]
+
     @cached_property
     def docs(self) -> DataFrame:
         return C.distinct_comments(self.declarations)
