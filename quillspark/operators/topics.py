@@ -120,20 +120,16 @@ def n_topics(model: DataFrame) -> int:
 def predict_dot(dtm: DataFrame, gamma_df: DataFrame, k: int) -> DataFrame:
     """Topic shares by the dot method: term shares of the document times gamma, renormalised.
 
-    gamma is packed per term into a dense K vector so every document gets all K topics;
-    the document's own length cancels in the renormalisation and is divided out anyway to
-    keep the scores on the scale of the definition.
+    gamma is packed per term into K numbers, which are summed per document before the shuffle. The
+    document's length cancels in the renormalisation. Documents without a known term have no rows.
     """
-    vec = dense_by_term(gamma_df, k)
-    lengths = dtm.groupBy("doc_id").agg(F.sum("n").alias("_len"))
-    scores = (dtm.join(vec, "term")
-              .select("doc_id", "n", F.posexplode("vec").alias("_pos", "_g"))
-              .groupBy("doc_id", "_pos").agg(F.sum(F.col("n") * F.col("_g")).alias("_s"))
-              .join(lengths, "doc_id")
-              .withColumn("_s", F.col("_s") / F.col("_len")))
-    w = Window.partitionBy("doc_id")
-    return (scores.withColumn("_total", F.sum("_s").over(w))
+    sums = (dtm.join(dense_by_term(gamma_df, k), "term").groupBy("doc_id")
+            .agg(*[F.sum(F.col("n") * F.get("vec", F.lit(i))).alias(f"_{i}") for i in range(k)]))
+    scores = F.array(*[F.col(f"_{i}") for i in range(k)])
+    total = F.aggregate("_scores", F.lit(0.0), lambda x, y: x + y)
+    return (sums.select("doc_id", scores.alias("_scores")).withColumn("_total", total)
             .filter(F.col("_total") > 0)
+            .select("doc_id", "_total", F.posexplode("_scores").alias("_pos", "_s"))
             .select("doc_id", (F.col("_pos") + 1).cast("int").alias("topic"),
                     (F.col("_s") / F.col("_total")).alias("probability")))
 

@@ -89,6 +89,16 @@ def _materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _written(df: DataFrame, folder: str, name: str, k: int | None = None) -> DataFrame:
+    """``df`` written as table ``name`` of a job, by number of topics if given, and read back."""
+    path = f"{folder}/{name}"
+    if k is None:
+        df.write.parquet(path)
+    else:
+        df.withColumn("model_k", F.lit(k)).write.partitionBy("model_k").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
 def _seed(t: Tables) -> tuple[DataFrame, DataFrame]:
     """The matrix and the programme-of-care topic model over it (persisted: every reporting
     query reads phi, gamma and theta several times)."""
@@ -112,7 +122,11 @@ def _modelled_of(t: Tables, dtm: DataFrame, model: DataFrame) -> tuple[DataFrame
     ranked = T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), k))
     summary = _summary(t, dtm, model)
     named = R.named_topics(summary, t.topic_names, k)
-    return R.modelled_comments(ranked, t.clean, named, t.declarations), summary
+    facts = _written(R.modelled_comments(ranked, t.clean, named, t.declarations),
+                     job_dir(t.spark, "modelled_comments"), "facts", k)
+    if not facts.groupBy("doc_id", "topic").count().filter("count > 1").isEmpty():
+        raise ValueError("a join has repeated documents in the fact table")
+    return facts, summary
 
 
 # --- ingest -------------------------------------------------------------------------------
@@ -202,7 +216,10 @@ def service_comments(spark, tables_dir, service_name: str = DEFAULT_SERVICE):
 def tidy_comments(spark, tables_dir):
     """Token rows of clean comments after stop words, fixed exclusions and corpus-frequent words."""
     t = Tables(spark, tables_dir)
-    return K.tidy_comments(t.clean, t.stop_words)
+    folder = job_dir(spark, "tidy_comments")
+    tokens = _written(K.tidy_comments(t.clean, t.stop_words), folder, "tokens")
+    _written(t.clean.join(tokens.select("doc_id").distinct(), "doc_id", "left_semi"), folder, "comments")
+    return tokens
 
 
 def token_counts(spark, tables_dir):
@@ -256,7 +273,10 @@ def bigram_counts(spark, tables_dir):
 def build_dtm(spark, tables_dir):
     """Long document-term matrix of uni- and bigrams; stop words and place names removed, rare
     terms pruned."""
-    return Tables(spark, tables_dir).dtm
+    folder = job_dir(spark, "build_dtm")
+    dtm = _written(Tables(spark, tables_dir).dtm, folder, "matrix")
+    _written(M.vocabulary(dtm), folder, "vocabulary")
+    return dtm
 
 
 def theme_matrix(spark, tables_dir):
@@ -299,7 +319,8 @@ def topic_terms(spark, tables_dir):
 def predict_dot(spark, tables_dir):
     """Topic shares of each document by the dot method with the model's gamma."""
     dtm, model = _seed(Tables(spark, tables_dir))
-    return T.predict_dot(dtm, T.gamma(model), T.n_topics(model))
+    k = T.n_topics(model)
+    return _written(T.predict_dot(dtm, T.gamma(model), k), job_dir(spark, "predict_dot"), "predictions", k)
 
 
 def doc_topic_rank(spark, tables_dir):
@@ -310,8 +331,9 @@ def doc_topic_rank(spark, tables_dir):
 def topic_words_per_doc(spark, tables_dir):
     """Explaining words of each document's top three topics."""
     dtm, model = _seed(Tables(spark, tables_dir))
-    ranked = T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), T.n_topics(model)))
-    return T.topic_words_per_doc(dtm, ranked, T.phi(model))
+    k = T.n_topics(model)
+    words = T.topic_words_per_doc(dtm, T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), k)), T.phi(model))
+    return _written(words, job_dir(spark, "topic_words_per_doc"), "explaining_words", k)
 
 
 def topic_coherence(spark, tables_dir):
@@ -386,9 +408,7 @@ def dashboard_facts(spark, tables_dir):
     ranked = modelled.select("doc_id", "topic", "probability", "topic_n")
     words = T.topic_words_per_doc(dtm, ranked, T.phi(model))
     facts = R.dashboard_facts(modelled, words, t.clean, t.declarations)
-    path = job_dir(spark, "dashboard_facts")
-    facts.withColumn("model_k", F.lit(T.n_topics(model))).write.partitionBy("model_k").parquet(path)
-    return spark.read.parquet(path).drop("model_k")
+    return _written(facts, job_dir(spark, "dashboard_facts"), "facts", T.n_topics(model))
 
 
 def topics_by_dimension(spark, tables_dir):
@@ -508,7 +528,8 @@ def confusion_matrix(spark, tables_dir):
 def suspected_noncompliance(spark, tables_dir):
     """Review list: declared compliant, predicted not, short comments only."""
     t = Tables(spark, tables_dir)
-    return P.suspected_noncompliance(_classified(t), t.labelled, t.declarations)
+    return _written(P.suspected_noncompliance(_classified(t), t.labelled, t.declarations),
+                    job_dir(spark, "suspected_noncompliance"), "review")
 
 
 def compliance_report(spark, tables_dir):

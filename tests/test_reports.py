@@ -47,6 +47,13 @@ def test_seven_programmes_are_seven_topics(spark):
     assert best == {i: i + 1 for i in range(7)}
 
 
+def test_topic_shares_by_hand(spark):
+    dtm = spark.createDataFrame([(1, "a", 3), (1, "b", 1), (1, "new", 9), (2, "new", 1)], "doc_id long, term string, n long")
+    gamma = spark.createDataFrame([(1, "a", 0.5), (2, "a", 0.5), (3, "b", 1.0)], "topic int, term string, probability double")
+    got = {(r.doc_id, r.topic): r.probability for r in T.predict_dot(dtm, gamma, 3).collect()}
+    assert got == {(1, 1): 0.375, (1, 2): 0.375, (1, 3): 0.25}
+
+
 def test_boilerplate_review(spark):
     docs = spark.createDataFrame([(t,) for t in ("nil to report now", "nil to report now", "we report all of it",
                                                  "nil report", "a b c d")], "pr_risk_comments string")
