@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ from quillspark.llm.words import END, combine, word_hashes
 #: A word with more than this share of all words is spread over many tasks; at most 1,000 words are.
 HOT_SHARE = 0.001
 SHARD_BYTES, CHUNK_TOKENS, SLICE_BYTES = 16 << 20, 2_000_000, 4 << 20
-ROWS = ("shard int, docs binary, words binary, pairs binary, contexts binary, trained binary, "
+SUMS = ("score", "base_score", "n_tokens", "n_known", "copies")
+ROWS = ("shard int, chunk long, docs binary, words binary, pairs binary, contexts binary, trained binary, "
         "uses binary, users binary")
 START = np.uint64(0x2545F4914F6CDD1D)
 
@@ -67,7 +69,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("n").alias("n")))
 
 
-def _chunk_rows(keys: np.ndarray, tokens: np.ndarray, before: np.ndarray, text: np.ndarray,
+def _chunk_rows(chunk: int, keys: np.ndarray, tokens: np.ndarray, before: np.ndarray, text: np.ndarray,
                 trains: np.ndarray, hot: np.ndarray, shards: int) -> pa.RecordBatch:
     """The tokens of many texts as one row per shard: its words, the contexts of each, how often
     training texts have the pair, and the texts that use it, once per use."""
@@ -88,10 +90,11 @@ def _chunk_rows(keys: np.ndarray, tokens: np.ndarray, before: np.ndarray, text:
         p, w = slice(*np.searchsorted(pair, (a, b))), slice(*np.searchsorted(word, (a, b)))
         users, docs = np.unique(text[a:b], return_inverse=True)
         small = np.uint16 if len(users) <= 1 << 16 else np.uint32
-        rows.append((int(shard[a]), keys[users].tobytes(), tokens[word[w]].tobytes(), pairs[w].tobytes(),
+        rows.append((int(shard[a]), chunk, keys[users].tobytes(), tokens[word[w]].tobytes(), pairs[w].tobytes(),
                      contexts[pair[p]].tobytes(), trained[p].tobytes(), uses[p].tobytes(),
                      docs.astype(small).tobytes()))
-    columns = [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))]
+    types = [pa.int32(), pa.int64()] + [pa.binary()] * 7
+    columns = list(map(pa.array, zip(*rows), types))
     return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in ROWS.split(", ")])
 
 
@@ -118,7 +121,7 @@ class Model:
 
 
 def _score_shard(rows: pa.Table, model: Model) -> pa.Table:
-    """What a shard's words add to the sums of each text."""
+    """What a shard's words add to the sums of each text, with the texts of a chunk in one row."""
     read = lambda name, kind: [np.frombuffer(x, kind) for x in rows[name].to_pylist()]
     words, pairs, contexts, trained, uses = (read(c, k) for c, k in (
         ("words", np.uint64), ("pairs", np.uint32), ("contexts", np.uint32), ("trained", np.uint32),
@@ -148,10 +151,19 @@ def _score_shard(rows: pa.Table, model: Model) -> pa.Table:
         base = np.repeat(np.log10((count + 1) / (model.tokens + model.distinct + 1)), pairs[i])
         total = lambda x: np.bincount(users, np.repeat(x, uses[i]), len(docs))
         ends = np.repeat(words[i] == END, pairs[i])
-        out.append([docs, total(np.where(found, value, back_off) - as_context), total(base),
-                    total(np.ones(len(ends))), total(np.repeat(count > 0, pairs[i])), total(ends)])
-    return pa.table(dict(zip(("key", "score", "base_score", "n_tokens", "n_known", "copies"),
-                             map(np.concatenate, zip(*out)))))
+        sums = [total(np.where(found, value, back_off) - as_context), total(base),
+                total(np.ones(len(ends))), total(np.repeat(count > 0, pairs[i])), total(ends)]
+        out.append(np.array(sums).tobytes())
+    return pa.table({"chunk": rows["chunk"], "docs": rows["docs"], "sums": pa.array(out, pa.binary())})
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The sums of each text of a chunk over all shards."""
+    keys = [np.frombuffer(x, np.int64) for x in rows["docs"].to_pylist()]
+    sums = np.concatenate([np.frombuffer(x, np.float64).reshape(len(SUMS), -1)
+                           for x in rows["sums"].to_pylist()], axis=1)
+    key, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return pa.table({"key": key} | {name: np.bincount(which, part) for name, part in zip(SUMS, sums)})
 
 
 def score_texts(docs: DataFrame, held_out: Column, prior: float = 500.0, id_col: str = "doc_id",
@@ -176,7 +188,7 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = 500.0, id_col:
     shards = (texts.agg(F.sum(F.octet_length("_text"))).head()[0] or 0) // SHARD_BYTES + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, texts_held = [], 0, 0
+        held, size, texts_held, chunk = [], 0, 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for a, b in text_slices(batch.column(1), SLICE_BYTES):
                 tokens, before, text = token_pairs(batch.column(1).slice(a, b - a))
@@ -184,15 +196,15 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = 500.0, id_col:
                              batch.column(2).slice(a, b - a).to_numpy(zero_copy_only=False)))
                 size, texts_held = size + len(tokens), texts_held + b - a
                 if size > CHUNK_TOKENS:
-                    yield _chunk_rows(*map(np.concatenate, zip(*held)), shared.value.hot, shards)
-                    held, size, texts_held = [], 0, 0
+                    yield _chunk_rows(chunk, *map(np.concatenate, zip(*held)), shared.value.hot, shards)
+                    held, size, texts_held, chunk = [], 0, 0, chunk + 1
         if held:
-            yield _chunk_rows(*map(np.concatenate, zip(*held)), shared.value.hot, shards)
+            yield _chunk_rows(chunk, *map(np.concatenate, zip(*held)), shared.value.hot, shards)
 
     sums = (texts.mapInArrow(pack, ROWS).groupBy("shard")
-            .applyInArrow(lambda rows: _score_shard(rows, shared.value), "key long, score double, "
-                          "base_score double, n_tokens double, n_known double, copies double")
-            .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("score", "base_score", "n_tokens", "n_known", "copies")]))
+            .applyInArrow(lambda rows: _score_shard(rows, shared.value), "chunk long, docs binary, sums binary")
+            .groupBy("chunk").applyInArrow(_add_up, "key long, " + ", ".join(f"{c} double" for c in SUMS))
+            .groupBy("key").agg(*[F.sum(c).alias(c) for c in SUMS]))
     of_one = lambda c: F.col(c) / F.col("copies")  # equal rows have one key and one sum
     whole = lambda c: F.round(of_one(c)).cast("long").alias(c)
     return (docs.drop("_text").join(stored(sums, "text-scores"), F.col("_key") == F.col("key"), "left")
