@@ -24,7 +24,7 @@ from quillspark.llm.words import END, combine, word_hashes
 
 #: A word with more than this share of all words is spread over many tasks; at most 1,000 words are.
 HOT_SHARE = 0.001
-SHARD_BYTES, CHUNK_TOKENS, SLICE_BYTES = 16 << 20, 2_000_000, 4 << 20
+SHARD_BYTES, CHUNK_TOKENS, SLICE_BYTES = 16 << 20, 1_000_000, 2 << 20
 SUMS = ("score", "base_score", "n_tokens", "n_known", "copies")
 ROWS = ("shard int, chunk long, docs binary, words binary, pairs binary, contexts binary, trained binary, "
         "uses binary, users binary")
