@@ -29,7 +29,7 @@ ROUNDS = 3
 REACH = 2**ROUNDS
 #: Words from a symbol's start that give it its name in the comparison.
 CONTEXT = 12
-SHARD_BYTES, CHUNK_WORDS, SLICE_BYTES = 256 << 20, 1_500_000, 4 << 20
+SHARD_BYTES, CHUNK_WORDS, SLICE_BYTES = 256 << 20, 1_000_000, 2 << 20
 ROWS = ("shard int, symbols binary, docs binary, starts binary, counts binary, names binary, "
         "more_names binary, again binary")
 NOWHERE = np.uint64(2**64 - 1)
