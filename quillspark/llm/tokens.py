@@ -23,7 +23,7 @@ from quillspark.llm.words import text_buffer
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space next to other white space: a cut there could change the pieces.
 UNSAFE = r"[\s\x0B\x{85}\p{Z}] | [\s\x0B\x{85}\p{Z}]"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def _byte_values() -> dict[str, int]:
