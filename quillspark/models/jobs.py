@@ -27,7 +27,7 @@ from quillspark.operators import reports as R
 from quillspark.operators import similarity as S
 from quillspark.operators import tokens as K
 from quillspark.operators import topics as T
-from quillspark.plans.queries import DEFAULT_POC, Tables
+from quillspark.plans.queries import DEFAULT_POC, Tables, strict_comments, theme_matrix_of
 from quillspark.session import shared_dir
 from quillspark.sources.versions import current, new_version, written_once
 
@@ -54,6 +54,13 @@ PROGRAMME_WORD_PRIORS = [round(0.01 + 0.04 * i, 2) for i in range(25)]
 PROGRAMME_ITERATIONS = 600
 PROGRAMME_SEED = 1234
 
+# Theme report: 10 topics on single words without those of service names.
+THEME_K = 10
+THEME_DOC_PRIOR = 0.06
+THEME_WORD_PRIOR = 0.05
+THEME_ITERATIONS = 600
+THEME_SEED = 1234
+
 # Compliance models.
 LASSO_FOLDS = 10
 LASSO_SEED = 42
@@ -221,6 +228,28 @@ def batch_topic_job(spark, tables_dir, k: int = BATCH_K):
             .select("doc_id", "topic", "topic_n", "probability", "words"))
 
 
+def theme_report_job(spark, tables_dir):
+    """From declarations to a ten-topic model of themes, and how prevalent each theme is per service
+    and year.
+
+    The model, the table of documents by topic, the prevalence per clinical reference group and the
+    typical comments are written under the content of the source tables.
+    """
+    t = Tables(spark, tables_dir)
+    stage = lambda name, build: _table(spark, models_dir(t, "themes", name), build)
+    clean = stage("comments", lambda: strict_comments(t))
+    dtm = stage("matrix", lambda: theme_matrix_of(t, clean))
+    folder = models_dir(t, "themes", "model")
+    _fits(dtm, {folder: {"k": THEME_K, "doc_prior": THEME_DOC_PRIOR, "word_prior": THEME_WORD_PRIOR,
+                         "seed": THEME_SEED}}, THEME_ITERATIONS)
+    tables = lda.load(spark, current(spark, folder))[2]
+    ranked = stage("predictions", lambda: T.doc_topic_rank(T.predict_dot(dtm, T.gamma(tables), THEME_K)))
+    facts = stage("documents", lambda: R.document_topics(ranked, clean, t.declarations))
+    stage("prevalence_by_crg", lambda: R.prevalence_heatmap(facts))
+    stage("typical_comments", lambda: T.typical_comments(ranked, clean))
+    return stage("prevalence", lambda: R.theme_prevalence(facts, T.phi(tables)))
+
+
 # --- compliance classifiers -----------------------------------------------------------------
 
 def _lasso(t: Tables):

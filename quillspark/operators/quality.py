@@ -3,6 +3,8 @@ the per-topic summary."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,13 +61,31 @@ def _fitted_cells(cells: DataFrame, theta_df: DataFrame, phi_df: DataFrame, k: i
                                           F.lit(0.0), lambda acc, v: acc + v)))
 
 
+def topic_products(rows: DataFrame, k: int) -> DataFrame:
+    """(topic_a, topic_b, product): inner product of every two topics' probabilities over the terms.
+
+    Each task adds up one K x K matrix over its terms, and only those matrices are shuffled.
+    """
+    def partial(batches):
+        total = np.zeros((k, k))
+        for batch in batches:
+            terms = np.vstack(batch["vec"].to_numpy())
+            total += terms.T @ terms
+        a, b = np.indices((k, k)).reshape(2, -1) + 1
+        yield pd.DataFrame({"topic_a": a, "topic_b": b, "product": total.ravel()})
+
+    return (dense_by_term(rows, k).select("vec")
+            .mapInPandas(partial, "topic_a int, topic_b int, product double")
+            .groupBy("topic_a", "topic_b").agg(F.sum("product").alias("product")))
+
+
 def topic_r2(dtm: DataFrame, theta_df: DataFrame, phi_df: DataFrame, k: int) -> DataFrame:
     """r2 = 1 - SSE/SST over all (document, term) cells, absent counts being zero.
 
     Expanded so that only non-zero cells are visited:
     SSE = sum x^2 - 2 sum x*yhat + sum_d n_d^2 theta_d (Phi Phi^T) theta_d^T and
     SST = sum x^2 - sum_w (column sum_w)^2 / D, with the K x K Gram matrix Phi Phi^T computed
-    by a join of phi with itself on the term.
+    from ``topic_products``.
     """
     cells = _restricted(dtm, theta_df, phi_df)
     lengths = cells.groupBy("doc_id").agg(F.sum("n").alias("_len"))
@@ -74,13 +94,9 @@ def topic_r2(dtm: DataFrame, theta_df: DataFrame, phi_df: DataFrame, k: int) ->
                        F.sum(F.col("n") * F.col("_len") * F.col("_p")).alias("xy")).first()
     col_sq = (cells.groupBy("term").agg(F.sum("n").alias("_c"))
               .agg(F.sum(F.col("_c") * F.col("_c")).alias("cc"), F.count(F.lit(1)).alias("v")))
-    gram = (phi_df.select("term", F.col("topic").alias("s"), F.col("probability").alias("ps"))
-            .join(phi_df.select("term", F.col("topic").alias("t"), F.col("probability").alias("pt")),
-                  "term")
-            .groupBy("s", "t").agg(F.sum(F.col("ps") * F.col("pt")).alias("g")))
     g = [[0.0] * k for _ in range(k)]
-    for r in gram.collect():
-        g[r["s"] - 1][r["t"] - 1] = float(r["g"])
+    for r in topic_products(phi_df, k).collect():
+        g[r["topic_a"] - 1][r["topic_b"] - 1] = float(r["product"])
     theta_vec = dense_by_term(theta_df, k, key="doc_id").join(lengths, "doc_id")
     gram_lit = F.array(*[F.array(*[F.lit(v) for v in row]) for row in g])
     quad = theta_vec.select(
@@ -112,17 +128,11 @@ def topic_loglik(dtm: DataFrame, theta_df: DataFrame, phi_df: DataFrame, k: int)
 
 def topic_hellinger(phi_df: DataFrame) -> DataFrame:
     """Hellinger distance for every topic pair a < b; pairs sharing no term are at distance 1."""
-    a = phi_df.select("term", F.col("topic").alias("topic_a"), F.col("probability").alias("pa"))
-    b = phi_df.select("term", F.col("topic").alias("topic_b"), F.col("probability").alias("pb"))
-    bc = (a.join(b, "term").filter(F.col("topic_a") < F.col("topic_b"))
-          .groupBy("topic_a", "topic_b").agg(F.sum(F.sqrt(F.col("pa") * F.col("pb"))).alias("_bc")))
-    topics = phi_df.select(F.col("topic").alias("topic_a")).distinct()
-    all_topics = sorted(r[0] for r in topics.collect())
-    pairs = topics.select("topic_a", F.explode(F.filter(
-        F.array(*[F.lit(t) for t in all_topics]), lambda t: t > F.col("topic_a"))).alias("topic_b"))
-    return (pairs.join(bc, ["topic_a", "topic_b"], "left")
-            .select("topic_a", "topic_b",
-                    F.sqrt(F.greatest(F.lit(0.0), 1 - F.coalesce("_bc", F.lit(0.0)))).alias("distance")))
+    topics = sorted(r[0] for r in phi_df.select("topic").distinct().collect())
+    roots = phi_df.select("topic", "term", F.sqrt("probability").alias("probability"))
+    return (topic_products(roots, max(topics, default=1))
+            .filter((F.col("topic_a") < F.col("topic_b")) & F.col("topic_a").isin(topics) & F.col("topic_b").isin(topics))
+            .select("topic_a", "topic_b", F.sqrt(F.greatest(F.lit(0.0), 1 - F.col("product"))).alias("distance")))
 
 
 def term_relevance(phi_df: DataFrame, dtm: DataFrame, lam: float = 0.6, n: int = 30) -> DataFrame:

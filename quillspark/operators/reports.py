@@ -25,9 +25,8 @@ def topic_group_rollup(named: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_topics"), F.sum("prevalence").alias("prevalence")))
 
 
-def modelled_comments(ranked: DataFrame, clean: DataFrame, named: DataFrame,
-                      declarations: DataFrame) -> DataFrame:
-    """The fact table: one row per (document, topic) with team, service, year, comment, name.
+def document_topics(ranked: DataFrame, clean: DataFrame, declarations: DataFrame) -> DataFrame:
+    """One row per (document, topic) with team, service, crg, programme, year and comment.
 
     Every right side is first reduced to one row per join key (greatest crg and poc per
     document key, most frequent name per team), so the joins cannot fan out.
@@ -35,14 +34,20 @@ def modelled_comments(ranked: DataFrame, clean: DataFrame, named: DataFrame,
     docs = clean.select("doc_id", "team_id", "service_name", "publish_on", "comment")
     dims = (declarations.groupBy("team_id", "publish_on", F.col("pr_risk_comments").alias("comment"))
             .agg(F.max("crg").alias("crg"), F.max("poc").alias("poc")))
-    names = named.select("topic", "topic_name")
     return (ranked.join(docs, "doc_id")
             .join(dims, ["team_id", "publish_on", "comment"], "left")
             .join(team_names(declarations), "team_id", "left")
-            .join(F.broadcast(names), "topic", "left")
             .select("doc_id", "topic", "topic_n", "probability", "team_id", "team_name",
                     "service_name", "crg", "poc", publish_year("publish_on").alias("year"),
-                    "comment", "topic_name"))
+                    "comment"))
+
+
+def modelled_comments(ranked: DataFrame, clean: DataFrame, named: DataFrame,
+                      declarations: DataFrame) -> DataFrame:
+    """The fact table: ``document_topics`` with the name of each topic."""
+    facts = document_topics(ranked, clean, declarations)
+    return (facts.join(F.broadcast(named.select("topic", "topic_name")), "topic", "left")
+            .select(*facts.columns, "topic_name"))
 
 
 def dashboard_facts(modelled: DataFrame, words: DataFrame, clean: DataFrame,
@@ -143,6 +148,66 @@ def topics_per_year(modelled: DataFrame, summary: DataFrame) -> DataFrame:
             .select("year", "topic", "prevalence", caption.alias("topic_label")))
 
 
+def theme_prevalence(facts: DataFrame, phi_df: DataFrame) -> DataFrame:
+    """Mean topic probability in percent per (service, year, topic), with the topic's five best terms."""
+    best = (top_k(phi_df, ["topic"], [F.col("probability").desc(), F.col("term")], 5, ties=False)
+            .groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
+            .select("topic", F.array_join("_t.term", ", ").alias("top_terms")))
+    return (prevalence_by_service_year(facts).join(F.broadcast(best), "topic")
+            .select("service_name", "year", "topic", "n_documents", "prevalence", "top_terms"))
+
+
+def team_risk_continuity(ranked: DataFrame, clean: DataFrame, n_themes: int = 3) -> DataFrame:
+    """Each team's themes of a year against those of its previous year with documents.
+
+    A document's themes are its ``n_themes`` best topics. A theme is 'first' in a team's first year,
+    then 'continuing', 'new' or 'ended'; one that pauses for a year is 'new' when it comes back.
+    Documents without a valid date are left out. A team and year is one row that holds at most one
+    entry per topic, so the comparison of years moves no documents.
+    """
+    years = clean.select("doc_id", "team_id", publish_year("publish_on").alias("year")).filter("year IS NOT NULL")
+    yearly = (ranked.filter((F.col("topic_n") <= n_themes) & (F.col("probability") > 0))
+              .join(years, "doc_id")
+              .groupBy("team_id", "year", "topic").agg(F.count("*").alias("n"))
+              .groupBy("team_id", "year")
+              .agg(F.map_from_entries(F.collect_list(F.struct("topic", "n"))).alias("_now")))
+    w = Window.partitionBy("team_id").orderBy("year")
+    themes = F.map_keys("_now")
+    both = (yearly.withColumn("previous_year", F.lag("year").over(w))
+            .withColumn("_before", F.coalesce(F.lag(themes).over(w), F.array().cast("array<int>")))
+            .withColumn("topic", F.explode(F.array_union(themes, "_before"))))
+    now, before = F.map_contains_key("_now", F.col("topic")), F.array_contains("_before", F.col("topic"))
+    status = (F.when(F.col("previous_year").isNull(), "first").when(now & before, "continuing")
+              .when(now, "new").otherwise("ended"))
+    count = F.coalesce(F.try_element_at("_now", F.col("topic")), F.lit(0)).cast("long")
+    return both.select("team_id", "year", "topic", "previous_year", status.alias("status"),
+                       count.alias("n_documents"))
+
+
+def theme_compliance(predictions: DataFrame, clean: DataFrame, answers: DataFrame,
+                     declarations: DataFrame) -> DataFrame:
+    """Share of compliant answers per topic, each answer weighed by its document's topic shares.
+
+    ``answers`` (decl_id, value) belong to the document with the service, team, publication and comment
+    of their declaration. They are counted per document before they meet its topics. ``difference`` is
+    against the share among all answers that have a document.
+    """
+    key = ["service_name", "team_id", "publish_on", "comment"]
+    filed = (declarations.select("decl_id", *key[:3], F.col("pr_risk_comments").alias("comment"))
+             .dropDuplicates(["decl_id"]))
+    counts = (answers.filter("value IS NOT NULL").select("decl_id", "value").join(filed, "decl_id")
+              .groupBy(*key).agg(F.count("*").alias("n"), F.count_if(F.col("value") == 1).alias("yes")))
+    per_doc = clean.select("doc_id", *key).join(counts, key).select("doc_id", "n", "yes")
+    p, n, yes = F.col("probability"), F.coalesce("n", F.lit(0)), F.coalesce("yes", F.lit(0))
+    # Every document has a row for every topic, so each topic sees all answers.
+    totals = (predictions.join(per_doc, "doc_id", "left").groupBy("topic")
+              .agg(F.sum(F.when(p > 0, n).otherwise(0)).alias("n_answers"), F.sum(p * n).alias("mass"),
+                   F.sum(p * yes).alias("_yes"), (100 * F.try_divide(F.sum(yes), F.sum(n))).alias("_all"))
+              .withColumn("percent_compliant", 100 * F.try_divide("_yes", "mass")))
+    return totals.select("topic", "n_answers", "mass", "percent_compliant",
+                         (F.col("percent_compliant") - F.col("_all")).alias("difference"))
+
+
 def topic_prevalence_change(per_year: DataFrame) -> DataFrame:
     """Change of each topic's prevalence against its previous year with data."""
     w = Window.partitionBy("topic").orderBy("year")

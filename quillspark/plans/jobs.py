@@ -45,6 +45,14 @@ def upsert_declarations(spark, tables_dir):
     return upsert_batches(spark, batches, job_dir(spark, "upsert_declarations"))
 
 
+def theme_compliance(spark, tables_dir):
+    """Do teams whose comments are about one theme meet fewer indicators? Compliance of the current
+    answers per topic."""
+    t = q.Tables(spark, tables_dir)
+    return R.theme_compliance(q.predict_dot(spark, tables_dir), t.clean, upsert_declarations(spark, tables_dir),
+                              t.declarations)
+
+
 def dashboard_refresh(spark, tables_dir, k: int | None = None):
     """Rebuild the dashboard tables of one topic model; only the tables of its k change.
 

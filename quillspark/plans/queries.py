@@ -279,12 +279,20 @@ def build_dtm(spark, tables_dir):
     return dtm
 
 
+def strict_comments(t: Tables) -> DataFrame:
+    """Comments that match no boilerplate pattern of the long list."""
+    return C.risk_comments(t.docs, t.boilerplate, "long")
+
+
+def theme_matrix_of(t: Tables, clean: DataFrame) -> DataFrame:
+    service_words = K.dimension_stop_words(K.token_counts(clean), t.declarations)
+    return M.theme_matrix(clean, t.stop_words, t.place_names, service_words)
+
+
 def theme_matrix(spark, tables_dir):
     """Single-word matrix of the strictly cleaned comments, without words of service names."""
     t = Tables(spark, tables_dir)
-    clean = C.risk_comments(t.docs, t.boilerplate, "long")
-    service_words = K.dimension_stop_words(K.token_counts(clean), t.declarations)
-    return M.theme_matrix(clean, t.stop_words, t.place_names, service_words)
+    return theme_matrix_of(t, strict_comments(t))
 
 
 def term_doc_freq(spark, tables_dir):
@@ -459,6 +467,11 @@ def topic_prevalence_change(spark, tables_dir):
     return R.topic_prevalence_change(topics_per_year(spark, tables_dir))
 
 
+def team_risk_continuity(spark, tables_dir):
+    """Which of a team's risk themes continue from its previous year, which are new, which have ended."""
+    return R.team_risk_continuity(doc_topic_rank(spark, tables_dir), Tables(spark, tables_dir).clean)
+
+
 # --- compliance -----------------------------------------------------------------------------
 
 def labelled_comments(spark, tables_dir):
@@ -574,6 +587,12 @@ def near_duplicate_comments(spark, tables_dir):
     return S.near_duplicate_comments(Tables(spark, tables_dir).clean)
 
 
+def teams_with_similar_risks(spark, tables_dir):
+    """For each team the five other teams whose risk comments are most alike."""
+    t = Tables(spark, tables_dir)
+    return S.teams_with_similar_risks(t.dtm, t.clean)
+
+
 def vector_neighbours(spark, tables_dir):
     """Exact cosine nearest neighbours of every stored embedding."""
     return S.vector_neighbours(Tables(spark, tables_dir).embeddings)

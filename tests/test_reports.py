@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quillspark.operators import comments as C
 from quillspark.operators import compliance as P
 from quillspark.operators import matrix as M
+from quillspark.operators import quality as Q
+from quillspark.operators import reports as R
 from quillspark.operators import topics as T
 from quillspark.sources import ingest as I
 
@@ -88,3 +91,56 @@ def test_csv_exports_tell_missing_from_empty(spark):
     assert (a.indicator_name, a.value, a.score, a.pr_risk_comments, a.user_comments) == ("a\nb", 1, None, "é", "")
     assert (b.team_name, b.crg, b.indicator_name, b.value, b.score) == ("Team é", "", "", None, 2.5)
     assert (b.pr_risk_comments, b.user_comments, b.submitted_at) == (" x ", None, a.submitted_at)
+
+
+def test_topic_distance_and_fit_by_hand(spark):
+    phi = spark.createDataFrame([(1, "a", 0.5), (1, "b", 0.5), (2, "b", 0.5), (2, "c", 0.5), (4, "d", 1.0)],
+                                "topic int, term string, probability double")
+    got = {(r.topic_a, r.topic_b): r.distance for r in Q.topic_hellinger(phi).collect()}
+    assert got == {(1, 2): pytest.approx(0.5 ** 0.5), (1, 4): 1.0, (2, 4): 1.0}
+    dtm = spark.createDataFrame([(1, "a", 2), (1, "b", 2), (2, "b", 1), (2, "c", 3)], "doc_id long, term string, n long")
+    theta = spark.createDataFrame([(1, 1, 1.0), (2, 2, 1.0)], "topic int, doc_id long, probability double")
+    # Fitted counts are 2, 2, 0 and 0, 2, 2; the column means 1, 1.5, 1.5.
+    assert Q.topic_r2(dtm, theta, phi.filter("topic < 3"), 2).first().r2 == pytest.approx(1 - 2 / 7)
+
+
+def test_team_risk_continuity(spark):
+    days = {1: ("A", "01/04/2016"), 2: ("A", "1/4/2016"), 3: ("A", "01/04/2018"), 4: ("A", "01/04/2019"),
+            5: ("A", "31/02/2019"), 6: ("B", "01/04/2019")}
+    clean = spark.createDataFrame([(d, *v) for d, v in days.items()], "doc_id long, team_id string, publish_on string")
+    themes = [(1, 1, 0.9, 1), (1, 2, 0.1, 2), (1, 3, 0.0, 3), (2, 1, 1.0, 1), (3, 2, 0.5, 1), (3, 4, 0.3, 2),
+              (3, 5, 0.1, 3), (3, 1, 0.1, 4), (4, 1, 1.0, 1), (5, 9, 1.0, 1), (6, 1, 1.0, 1)]
+    ranked = spark.createDataFrame(themes, "doc_id long, topic int, probability double, topic_n int")
+    got = {(r.team_id, r.year, r.topic): (r.previous_year, r.status, r.n_documents)
+           for r in R.team_risk_continuity(ranked, clean).collect()}
+    assert got == {("A", 2016, 1): (None, "first", 2), ("A", 2016, 2): (None, "first", 1),
+                   ("A", 2018, 1): (2016, "ended", 0), ("A", 2018, 2): (2016, "continuing", 1),
+                   ("A", 2018, 4): (2016, "new", 1), ("A", 2018, 5): (2016, "new", 1),
+                   ("A", 2019, 1): (2018, "new", 1), ("A", 2019, 2): (2018, "ended", 0),
+                   ("A", 2019, 4): (2018, "ended", 0), ("A", 2019, 5): (2018, "ended", 0),
+                   ("B", 2019, 1): (None, "first", 1)}
+
+
+def test_theme_compliance(spark):
+    filed = [(1, "S", "A", "d", "x"), (1, "S", "A", "d", "x"), (2, "S", "A", "d", "x"), (3, "S", "B", "d", "y"),
+             (4, "S", "B", "d", None), (5, "S", "C", "d", "z")]
+    declarations = spark.createDataFrame(
+        filed, "decl_id long, service_name string, team_id string, publish_on string, pr_risk_comments string")
+    clean = spark.createDataFrame([(1, "S", "A", "d", "x"), (3, "S", "B", "d", "y")],
+                                  "doc_id long, service_name string, team_id string, publish_on string, comment string")
+    answers = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0), (5, 0)], "decl_id long, value int")
+    shares = spark.createDataFrame([(1, 1, 0.75), (1, 2, 0.25), (1, 3, 0.0), (3, 1, 0.0), (3, 2, 1.0), (3, 3, 0.0)],
+                                   "doc_id long, topic int, probability double")
+    got = {r.topic: tuple(r)[1:] for r in R.theme_compliance(shares, clean, answers, declarations).collect()}
+    overall = 200 / 3
+    assert got == {1: (2, 1.5, 50.0, pytest.approx(50 - overall)),
+                   2: (3, 1.5, pytest.approx(125 / 1.5), pytest.approx(125 / 1.5 - overall)), 3: (0, 0.0, None, None)}
+
+
+def test_theme_prevalence(spark):
+    facts = spark.createDataFrame([("S", 2019, 1, 0.25), ("S", 2019, 1, 0.75), ("S", None, 1, 1.0)],
+                                  "service_name string, year int, topic int, probability double")
+    phi = spark.createDataFrame([(1, t, p) for t, p in zip("gfedcba", (0.3, 0.2, 0.1, 0.1, 0.1, 0.1, 0.1))],
+                                "topic int, term string, probability double")
+    got = {r.year: tuple(r)[2:] for r in R.theme_prevalence(facts, phi).collect()}
+    assert got == {2019: (1, 2, 50.0, "g, f, a, b, c"), None: (1, 1, 100.0, "g, f, a, b, c")}
