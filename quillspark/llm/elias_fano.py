@@ -102,12 +102,12 @@ class Trie:
         self.contexts = EliasFano((word << np.uint64(32)) | contexts.astype(np.uint64))
         self.values = mapped(np.rint(np.minimum(values / self.STEP, 65535)).astype(np.uint16))
 
-    def find(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Value of each pair of a word and its context, and whether the trie has it."""
+    def find(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Value of each pair of a word and its context, its place, and whether the trie has it."""
         word, known = self.words.successor(words)
         place, found = self.contexts.successor((word.astype(np.uint64) << np.uint64(32))
                                                | contexts.astype(np.uint64))
         found &= known
         at, own = place[found], word[found]
         found[found] = (at >= self.pointers[own]) & (at < self.pointers[own + 1])
-        return np.where(found, self.values[np.where(found, place, 0)] * self.STEP, 0.0), found
+        return np.where(found, self.values[np.where(found, place, 0)] * self.STEP, 0.0), place, found
