@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.llm.divergence import source_divergence
+from quillspark.llm.hnsw import nearest_by_angle
 from quillspark.llm.mixing import mix_sources
 from quillspark.llm.near_duplicates import near_duplicates
 from quillspark.llm.packing import pack_documents
@@ -86,3 +88,13 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of each document under a model that a seventh of them is held out from."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_texts(read_table(spark, tables_dir, "documents"), held_out)
+
+
+def nearby_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors by angle of every fiftieth vector, found in navigable graphs."""
+    return nearest_by_angle(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
