@@ -18,6 +18,8 @@ from quillspark.functions.text import publish_year
 from quillspark.models import classifiers as L
 from quillspark.models import lda
 from quillspark.models import vectors as V
+from quillspark.models.features import count_vectors, number_terms
+from quillspark.models.sampling import sampled_shares
 from quillspark.operators import comments as C
 from quillspark.operators import compliance as P
 from quillspark.operators import features as X
@@ -38,6 +40,10 @@ BATCH_WORD_PRIOR = 0.05
 BATCH_SEED = 12345
 BATCH_ITERATIONS = 500
 
+# Topic shares of documents under a fitted model.
+SAMPLER_ITERATIONS = 200
+SAMPLER_BURN_IN = 100
+
 # Model-choice sweep: unigrams, terms used more than five times, k from 5 to 10.
 SWEEP_KS = list(range(5, 11))
 SWEEP_MIN_COUNT = 5
@@ -85,10 +91,10 @@ def _table(spark, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     return spark.read.parquet(written_once(spark, folder, lambda path: build().write.parquet(path)))
 
 
-def _save_fit(dtm: DataFrame, docs: DataFrame, vocab: list[str], model, info: dict, path: str) -> None:
+def _save_fit(dtm: DataFrame, docs: DataFrame, numbers: DataFrame, model, info: dict, path: str) -> None:
     """Save a fitted model with its tables, and its likelihood, coherence and r2 as ``quality``."""
     spark, k = dtm.sparkSession, info["k"]
-    lda.save(model, vocab, lda.model_tables(model, vocab, docs), path, info)
+    lda.save(model, numbers, lda.model_tables(model, numbers, docs), path, info)
     tables = lda.load(spark, path)[2]
     phi, theta = T.phi(tables), T.theta(tables)
     coherence = Q.topic_coherence(dtm, phi).agg(F.avg("coherence").alias("mean_coherence"))
@@ -99,18 +105,18 @@ def _save_fit(dtm: DataFrame, docs: DataFrame, vocab: list[str], model, info: di
 
 def _fits(dtm: DataFrame, settings: dict[str, dict], iterations: int) -> None:
     """Fit and save the models of ``settings`` (folder: k, doc_prior, word_prior, seed) that are not
-    there yet. They share one vocabulary and one cached set of count vectors."""
+    there yet. They share the terms' numbers and one cached set of count vectors."""
     spark = dtm.sparkSession
     missing = {folder: info for folder, info in settings.items() if current(spark, folder) is None}
     if not missing:
         return
-    vocab = lda.vocabulary_list(dtm)
-    docs = lda.count_vectors(dtm, vocab).cache()
+    numbers = number_terms(dtm)
+    docs = count_vectors(dtm, numbers).cache()
 
     def one(item: tuple[str, dict]) -> None:
         folder, info = item
         model = lda.fit(docs, max_iter=iterations, **info)
-        written_once(spark, folder, lambda path: _save_fit(dtm, docs, vocab, model, info, path))
+        written_once(spark, folder, lambda path: _save_fit(dtm, docs, numbers, model, info, path))
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(one, missing.items()))
@@ -161,7 +167,7 @@ def programme_topic_models(spark, tables_dir, poc: str = DEFAULT_POC):
     """Per programme: sweep the topic-word prior, keep the most coherent fit, report yearly
     topic prevalence of the kept model.
 
-    All fits share one vocabulary and one set of count vectors, and are compared by their topics'
+    All fits share the terms' numbers and one set of count vectors, and are compared by their topics'
     five best terms; full tables are made for the kept one alone.
     """
     t = Tables(spark, tables_dir)
@@ -170,12 +176,12 @@ def programme_topic_models(spark, tables_dir, poc: str = DEFAULT_POC):
     band = K.vocab_band(K.token_counts(clean)).select("word")
     dtm = M.build_dtm(clean, t.stop_words, t.place_names, min_count=PROGRAMME_MIN_COUNT,
                       extra_stop=band).cache()
-    vocab = lda.vocabulary_list(dtm)
-    docs = lda.count_vectors(dtm, vocab).cache()
+    numbers = number_terms(dtm)
+    docs = count_vectors(dtm, numbers).cache()
 
     def one(beta: float):
         model = lda.fit(docs, PROGRAMME_K, PROGRAMME_DOC_PRIOR, beta, PROGRAMME_SEED, PROGRAMME_ITERATIONS)
-        coherence = Q.topic_coherence(dtm, lda.best_terms(model, vocab)).agg(F.avg("coherence")).first()[0]
+        coherence = Q.topic_coherence(dtm, lda.best_terms(model, numbers)).agg(F.avg("coherence")).first()[0]
         return beta, coherence or 0.0, model
 
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -185,7 +191,7 @@ def programme_topic_models(spark, tables_dir, poc: str = DEFAULT_POC):
     path = new_version(models_dir(t, "programme", f"{stamp}_{poc.replace('/', '_')}_k={PROGRAMME_K}"))
     spark.createDataFrame([(b, c) for b, c, _ in fits], "beta double, mean_coherence double") \
         .write.parquet(os.path.join(path, "coherence"))
-    lda.save(model, vocab, lda.model_tables(model, vocab, docs), path)
+    lda.save(model, numbers, lda.model_tables(model, numbers, docs), path)
     tables = lda.load(spark, path)[2]
     theta, phi, gamma = T.theta(tables), T.phi(tables), T.gamma(tables)
     summary = Q.topic_summary(theta, phi, gamma, Q.topic_coherence(dtm, phi))
@@ -195,10 +201,11 @@ def programme_topic_models(spark, tables_dir, poc: str = DEFAULT_POC):
 
 
 def lda_transform(spark, tables_dir, k: int = BATCH_K):
-    """Topic shares of every matrix document under the fitted k-topic model, inferred variationally."""
+    """Topic shares of every matrix document under the fitted k-topic model, inferred by sampling."""
     t = Tables(spark, tables_dir)
-    model, vocab, _ = lda.load(spark, _batch_model(t, [k])[k])
-    return lda.theta_rows(model, lda.count_vectors(t.dtm, vocab)).select("doc_id", "topic", "probability")
+    model, _, tables = lda.load(spark, _batch_model(t, [k])[k])
+    return sampled_shares(t.dtm, T.phi(tables), model.estimatedDocConcentration().toArray().tolist(),
+                          SAMPLER_ITERATIONS, SAMPLER_BURN_IN, BATCH_SEED)
 
 
 def batch_outputs(t: Tables, k: int) -> tuple[DataFrame, DataFrame]:
@@ -255,18 +262,18 @@ def theme_report_job(spark, tables_dir):
 def _lasso(t: Tables):
     labelled = t.labelled
     split = P.hash_split(labelled)
-    words = P.train_words(labelled, split, t.stop_words).cache()
-    vocab = [r[0] for r in words.select("word").distinct().orderBy("word").collect()]
-    train = L.with_label(L.word_vectors_of(words, vocab), labelled)
+    words = P.train_words(labelled, split, t.stop_words).withColumnRenamed("word", "term").cache()
+    numbers = number_terms(words)
+    train = L.with_label(count_vectors(words, numbers), labelled)
     model, penalty = L.fit_lasso(train, folds=LASSO_FOLDS, seed=LASSO_SEED)
-    return model, vocab, penalty, labelled, split
+    return model, numbers, penalty, labelled, split
 
 
 def lasso_compliance_model(spark, tables_dir):
     """Cross-validated lasso on training-split comment words; saves model and coefficients."""
     t = Tables(spark, tables_dir)
-    model, vocab, _, _, _ = _lasso(t)
-    coefs = L.coefficient_table(spark, model, vocab)
+    model, numbers, _, _, _ = _lasso(t)
+    coefs = L.coefficient_table(model, numbers)
     path = new_version(models_dir(t, "lasso"))
     model.write().overwrite().save(os.path.join(path, "model"))
     coefs.write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
@@ -277,9 +284,9 @@ def compliance_review_job(spark, tables_dir):
     """Label, split, fit the lasso, score test comments, threshold, review list; returns the
     confusion matrix of the test documents."""
     t = Tables(spark, tables_dir)
-    model, vocab, _, labelled, split = _lasso(t)
+    model, numbers, _, labelled, split = _lasso(t)
     path = new_version(models_dir(t, "compliance_review"))
-    coefs = L.coefficient_table(spark, model, vocab)
+    coefs = L.coefficient_table(model, numbers)
     coefs.write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
     coefs = spark.read.parquet(os.path.join(path, "coefficients"))
     P.top_coefficients(coefs).write.mode("overwrite").parquet(os.path.join(path, "top_coefficients"))

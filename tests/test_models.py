@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quillspark.models import classifiers as L
 from quillspark.models import lda
 from quillspark.models import vectors as V
+from quillspark.models.features import count_vectors, number_terms
 from quillspark.operators import topics as T
 
 # Made-up corpus: two clear themes (waits and staff) plus a mixed document.
@@ -31,27 +32,27 @@ def _dtm(spark):
 
 def test_lda_tables_are_distributions(spark, scratch):
     dtm = _dtm(spark)
-    vocab = lda.vocabulary_list(dtm)
-    docs = lda.count_vectors(dtm, vocab).cache()
+    numbers = number_terms(dtm)
+    docs = count_vectors(dtm, numbers).cache()
     model = lda.fit(docs, k=2, doc_prior=0.1, word_prior=0.05, seed=7, max_iter=50)
-    tables = lda.model_tables(model, vocab, docs)
+    tables = lda.model_tables(model, numbers, docs)
     for matrix, key in (("phi", "topic"), ("theta", "doc_id"), ("gamma", "term")):
         sums = (tables.filter(F.col("matrix") == matrix).groupBy(key)
                 .agg(F.sum("probability").alias("s")).collect())
         assert sums and all(abs(r.s - 1.0) < 1e-6 for r in sums)
-    assert T.phi(tables).count() == 2 * len(vocab)
+    assert T.phi(tables).count() == 2 * numbers.count()
     assert T.theta(tables).count() == 2 * len(DOCS)
     path = os.path.join(scratch, "model")
-    lda.save(model, vocab, tables, path)
-    _, vocab2, reloaded = lda.load(spark, path)
-    assert vocab2 == vocab
+    lda.save(model, numbers, tables, path)
+    _, again, reloaded = lda.load(spark, path)
+    assert sorted(again.collect()) == sorted(numbers.collect())
     assert sorted(map(tuple, reloaded.collect()), key=str) == sorted(map(tuple, tables.collect()), key=str)
 
 
 def test_lda_same_seed_same_tables(spark):
     dtm = _dtm(spark)
-    vocab = lda.vocabulary_list(dtm)
-    docs = lda.count_vectors(dtm, vocab)
+    numbers = number_terms(dtm)
+    docs = count_vectors(dtm, numbers).cache()
     a = lda.fit(docs, 2, 0.1, 0.05, 3, 30).topicsMatrix().toArray()
     b = lda.fit(docs, 2, 0.1, 0.05, 3, 30).topicsMatrix().toArray()
     assert (abs(a - b) < 1e-12).all()
@@ -59,13 +60,27 @@ def test_lda_same_seed_same_tables(spark):
 
 def test_count_vectors_keep_counts(spark):
     dtm = _dtm(spark)
-    vocab = lda.vocabulary_list(dtm)
-    vecs = {r.doc_id: r.features for r in lda.count_vectors(dtm, vocab).collect()}
-    assert vecs[1][vocab.index("wait")] == 2.0
-    assert vecs[6][vocab.index("queue")] == 2.0
+    numbers = number_terms(dtm)
+    vecs = {r.doc_id: r.features for r in count_vectors(dtm, numbers).collect()}
+    place = {r.term: r.idx for r in numbers.collect()}
+    assert vecs[1][place["wait"]] == 2.0
+    assert vecs[6][place["queue"]] == 2.0
     assert sum(vecs[3].toArray()) == 5.0
 
 
+def test_terms_are_numbered_in_order_over_many_ranges(spark):
+    terms = [f"t{i * 37 % 5000:04d}" for i in range(5000)]
+    table = spark.createDataFrame([(t,) for t in terms + terms[:900]], "term string").repartition(9)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbers = number_terms(table)
+        assert numbers.inputFiles() and len(numbers.inputFiles()) > 1
+        assert [r.term for r in numbers.orderBy("idx").collect()] == sorted(terms)
+        assert [r.idx for r in numbers.orderBy("idx").collect()] == list(range(5000))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_one_se_rule_picks_largest_penalty_within_one_error():
     penalties = [0.5, 0.1, 0.05, 0.01]
     means = [0.70, 0.62, 0.60, 0.61]
@@ -77,14 +92,14 @@ def test_one_se_rule_picks_largest_penalty_within_one_error():
 def test_coefficient_table_has_intercept_and_every_word(spark):
     # Made-up labelled word counts: "late" marks non-compliance, "met" compliance.
     rows = [(i, w, 1) for i in range(40) for w in (["met", "fine"] if i % 2 else ["late", "fine"])]
-    words = spark.createDataFrame(rows, "doc_id long, word string, n long")
+    words = spark.createDataFrame(rows, "doc_id long, term string, n long")
     labelled = spark.createDataFrame(
         [(i, "compliant" if i % 2 else "not compliant") for i in range(40)],
         "doc_id long, compliance string")
-    vocab = ["fine", "late", "met"]
-    train = L.with_label(L.word_vectors_of(words, vocab), labelled)
+    numbers = number_terms(words)
+    train = L.with_label(count_vectors(words, numbers), labelled)
     model, penalty = L.fit_lasso(train, folds=3, seed=1, parallelism=2)
-    table = {r.term: r.estimate for r in L.coefficient_table(spark, model, vocab).collect()}
+    table = {r.term: r.estimate for r in L.coefficient_table(model, numbers).collect()}
     assert set(table) == {"fine", "late", "met", "(Intercept)"}
     assert table["met"] >= 0 >= table["late"]
     assert penalty in L.LASSO_PATH
@@ -92,8 +107,8 @@ def test_coefficient_table_has_intercept_and_every_word(spark):
 
 def test_fit_does_not_depend_on_row_layout(spark):
     dtm = _dtm(spark)
-    vocab = lda.vocabulary_list(dtm)
-    fits = [lda.fit(lda.count_vectors(dtm.repartition(n), vocab).cache(), 2, 0.1, 0.05, 3, 30)
+    numbers = number_terms(dtm)
+    fits = [lda.fit(count_vectors(dtm.repartition(n), numbers).cache(), 2, 0.1, 0.05, 3, 30)
             .topicsMatrix().toArray() for n in (1, 5)]
     assert (abs(fits[0] - fits[1]) < 1e-6).all()
 
