@@ -194,7 +194,7 @@ def programme_topic_models(spark, tables_dir, poc: str = DEFAULT_POC):
     lda.save(model, numbers, lda.model_tables(model, numbers, docs), path)
     tables = lda.load(spark, path)[2]
     theta, phi, gamma = T.theta(tables), T.phi(tables), T.gamma(tables)
-    summary = Q.topic_summary(theta, phi, gamma, Q.topic_coherence(dtm, phi))
+    summary = Q.topic_summary(theta, phi, gamma, Q.topic_coherence(dtm, phi), PROGRAMME_K)
     years = clean.select("doc_id", publish_year("publish_on").alias("year"))
     ranked = T.predict_dot(dtm, gamma, PROGRAMME_K).join(years, "doc_id")
     return R.topics_per_year(ranked, summary).withColumn("beta", F.lit(float(beta)))

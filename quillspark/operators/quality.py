@@ -19,31 +19,25 @@ def top_terms(rows: DataFrame, m: int) -> DataFrame:
 
 
 def topic_coherence(dtm: DataFrame, phi_df: DataFrame, m: int = 5) -> DataFrame:
-    """Probabilistic coherence per topic over its top ``m`` terms.
+    """Probabilistic coherence per topic over its top ``m`` terms (at most 60).
 
-    For each pair i before j: P(j | i) - P(j) from document co-occurrence; the mean over pairs.
-    Only the K*m top terms are joined back to the documents, so the self-join that counts
-    co-occurrence sees at most those terms per document.
+    For each pair i before j: P(j | i) - P(j) from document co-occurrence; the mean over pairs. Each
+    document gets a number per topic whose bits say which top terms it has. Documents are counted by that
+    number, and the few counts give those of all pairs.
     """
-    top = top_terms(phi_df, m).select("topic", "term", "_pos")
+    top = top_terms(phi_df, m).select("topic", "term", (F.col("_pos") - 1).alias("_pos"))
     n_docs = dtm.select(F.countDistinct("doc_id")).first()[0]
-    top_vocab = F.broadcast(top.select("term").distinct())
-    presence = dtm.select("doc_id", "term").join(top_vocab, "term", "left_semi")
-    df_i = presence.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-    a = top.select("topic", F.col("term").alias("ti"), F.col("_pos").alias("pi"))
-    b = top.select("topic", F.col("term").alias("tj"), F.col("_pos").alias("pj"))
-    pairs = a.join(b, "topic").filter(F.col("pi") < F.col("pj")).select("topic", "ti", "tj")
-    pair_terms = F.broadcast(pairs.select("ti", "tj").distinct())
-    co = (presence.select("doc_id", F.col("term").alias("ti"))
-          .join(presence.select("doc_id", F.col("term").alias("tj")), "doc_id")
-          .join(pair_terms, ["ti", "tj"], "left_semi")
-          .groupBy("ti", "tj").agg(F.count(F.lit(1)).alias("_nij")))
-    scored = (pairs.join(co, ["ti", "tj"], "left")
-              .join(df_i.select(F.col("term").alias("ti"), F.col("_df").alias("_ni")), "ti", "left")
-              .join(df_i.select(F.col("term").alias("tj"), F.col("_df").alias("_nj")), "tj", "left")
-              .select("topic", (F.coalesce("_nij", F.lit(0)) / F.col("_ni")
-                                - F.coalesce("_nj", F.lit(0)) / F.lit(float(n_docs))).alias("_c")))
-    return scored.groupBy("topic").agg(F.avg("_c").alias("coherence"))
+    bit = F.expr("shiftleft(1L, _pos)")
+    held = (dtm.select("doc_id", "term").join(F.broadcast(top), "term")
+            .groupBy("doc_id", "topic").agg(F.bit_or(bit).alias("held"))
+            .groupBy("topic", "held").agg(F.count("*").alias("docs")))
+    pairs = (top.select("topic", F.col("_pos").alias("i")).join(top.select("topic", F.col("_pos").alias("j")), "topic")
+             .filter("i < j"))
+    counted = lambda *bits: F.sum(F.when(F.expr(" and ".join(f"getbit(held, {b}) = 1" for b in bits)), F.col("docs"))
+                                  .otherwise(0))
+    return (pairs.join(held, "topic", "left").groupBy("topic", "i", "j")
+            .agg(F.try_divide(counted("i", "j"), counted("i")).alias("given"), counted("j").alias("n"))
+            .groupBy("topic").agg(F.avg(F.col("given") - F.col("n") / F.lit(float(n_docs))).alias("coherence")))
 
 
 def _restricted(dtm: DataFrame, theta_df: DataFrame, phi_df: DataFrame) -> DataFrame:
@@ -148,8 +142,8 @@ def term_relevance(phi_df: DataFrame, dtm: DataFrame, lam: float = 0.6, n: int =
 
 
 def topic_summary(theta_df: DataFrame, phi_df: DataFrame, gamma_df: DataFrame,
-                  coherence: DataFrame, n_terms: int = 5) -> DataFrame:
-    """One row per topic: bigram label, prevalence %, coherence, top phi and gamma terms."""
+                  coherence: DataFrame, k: int, n_terms: int = 5) -> DataFrame:
+    """One row per topic 1..k: bigram label, prevalence %, coherence, top phi and gamma terms."""
     prevalence = (theta_df.groupBy("topic").agg(F.sum("probability").alias("_s"))
                   .withColumn("prevalence", 100 * F.col("_s") / F.sum("_s").over(Window.partitionBy()))
                   .select("topic", "prevalence"))
@@ -163,7 +157,7 @@ def topic_summary(theta_df: DataFrame, phi_df: DataFrame, gamma_df: DataFrame,
     label = (top_k(gamma_df.filter(F.col("term").contains("_")), ["topic"],
                    [F.col("probability").desc(), F.col("term")], 1, ties=False)
              .select("topic", F.col("term").alias("label")))
-    topics = phi_df.select("topic").union(theta_df.select("topic")).distinct()
+    topics = phi_df.sparkSession.range(1, k + 1).select(F.col("id").cast("int").alias("topic"))
     return (topics.join(label, "topic", "left").join(prevalence, "topic", "left")
             .join(coherence, "topic", "left")
             .join(joined(phi_df, "top_terms_phi"), "topic", "left")

@@ -66,6 +66,12 @@ def dashboard_facts(modelled: DataFrame, words: DataFrame, clean: DataFrame,
                     "crg", "poc", "year", "comment", "topic_name"))
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    """Rows with ``n``, the number of documents that each stands for: reports take documents by topic, or
+    sums of their shares and numbers."""
+    return rows if "n" in rows.columns else rows.withColumn("n", F.lit(1).cast("long"))
+
+
 LEVELS = (("service", "service_name"), ("crg", "crg"), ("poc", "poc"))
 
 
@@ -76,8 +82,8 @@ def topics_by_dimension(modelled: DataFrame) -> DataFrame:
     out of that level.
     """
     sets = [[col, "year", "topic"] for _, col in LEVELS]
-    agg = (modelled.groupingSets(sets, "service_name", "crg", "poc", "year", "topic")
-           .agg(F.sum("probability").alias("mass"), F.count(F.lit(1)).alias("n_documents"),
+    agg = (_counted(modelled).groupingSets(sets, "service_name", "crg", "poc", "year", "topic")
+           .agg(F.sum("probability").alias("mass"), F.sum("n").alias("n_documents"),
                 F.grouping("service_name").alias("_gs"), F.grouping("crg").alias("_gc")))
     level = (F.when(F.col("_gs") == 0, F.lit("service"))
              .when(F.col("_gc") == 0, F.lit("crg")).otherwise(F.lit("poc")))
@@ -123,9 +129,8 @@ def topic_term_weights(terms: DataFrame, topic: int) -> DataFrame:
 
 
 def _prevalence(modelled: DataFrame, keys: list[str]) -> DataFrame:
-    return (modelled.groupBy(*keys)
-            .agg((100 * F.sum("probability") / F.count(F.lit(1))).alias("prevalence"),
-                 F.count(F.lit(1)).alias("n_documents")))
+    return (_counted(modelled).groupBy(*keys)
+            .agg((100 * F.sum("probability") / F.sum("n")).alias("prevalence"), F.sum("n").alias("n_documents")))
 
 
 def prevalence_heatmap(modelled: DataFrame) -> DataFrame:

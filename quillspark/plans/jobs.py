@@ -19,6 +19,7 @@ from quillspark.sources import ingest as I
 from quillspark.sources.versions import commit, new_version
 from quillspark.streaming.jobs import CURRENT_KEYS, LATEST, current_rows
 from quillspark.streaming.merge import KeyedTable
+from quillspark.streaming.reports import TopicReports
 
 
 def upsert_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str) -> DataFrame:
@@ -36,15 +37,31 @@ def upsert_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str)
         "pr_risk_comments", "user_comments", "submitted_at")
 
 
+def arrival_batches(declarations: DataFrame) -> list[DataFrame]:
+    """The declarations as they arrived, one batch per calendar year of ingestion."""
+    years = sorted(r[0] for r in declarations.select(F.year("ingested_at")).distinct().collect())
+    return [declarations.filter(F.year("ingested_at") == F.lit(y)) for y in years]
+
+
 def upsert_declarations(spark, tables_dir):
     """Latest answer per (team, publication date, indicator), built by merging the
-    declarations in arrival batches: one batch per calendar year of ingestion."""
-    decl = q.Tables(spark, tables_dir).declarations
-    years = sorted(r[0] for r in decl.select(F.year("ingested_at")).distinct().collect())
-    batches = [decl.filter(F.year("ingested_at") == F.lit(y)) for y in years]
+    declarations in arrival batches."""
+    batches = arrival_batches(q.Tables(spark, tables_dir).declarations)
     return upsert_batches(spark, batches, job_dir(spark, "upsert_declarations"))
 
 
+def current_topic_reports(spark, tables_dir):
+    """Topic mass per year for every service, clinical reference group and programme, kept current while
+    declarations arrive. Each batch only sums up the partitions that it changes."""
+    t = q.Tables(spark, tables_dir)
+    model = q._seed(t)[1]
+    side = {"boilerplate": t.boilerplate, "stop_words": t.stop_words, "place_names": t.place_names}
+    reports = TopicReports(spark, job_dir(spark, "topic_reports"), side, T.gamma(model), t.n_programmes)
+    for i, batch in enumerate(arrival_batches(t.declarations)):
+        reports.merge(batch, i)
+    return R.topics_by_dimension(reports.sums())
+
+
 def theme_compliance(spark, tables_dir):
     """Do teams whose comments are about one theme meet fewer indicators? Compliance of the current
     answers per topic."""
@@ -62,10 +79,10 @@ def dashboard_refresh(spark, tables_dir, k: int | None = None):
     t = q.Tables(spark, tables_dir)
     if k is None:
         dtm, model = q._seed(t)
-        k = T.n_topics(model)
+        k = t.n_programmes
     else:
         dtm, model = batch_outputs(t, k)
-    fact, summary = q._modelled_of(t, dtm, model)
+    fact, summary = q._modelled_of(t, dtm, model, k)
     tables = {"modelled_comments": fact, "topic_summary": summary,
               "topic_terms": T.topic_terms(T.phi(model), T.gamma(model)),
               "dimension_hierarchy": C.dimension_hierarchy(t.declarations)}

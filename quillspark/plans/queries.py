@@ -77,6 +77,11 @@ class Tables:
         return M.build_dtm(self.clean, self.stop_words, self.place_names).persist(
             StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def n_programmes(self) -> int:
+        """Number of topics of the programme-of-care model, those without comments included."""
+        return self.declarations.select(F.count_distinct("poc")).head()[0]
+
     @cached_property
     def labelled(self) -> DataFrame:
         return P.labelled_comments(self.declarations).persist(StorageLevel.MEMORY_AND_DISK)
@@ -107,20 +112,19 @@ def _seed(t: Tables) -> tuple[DataFrame, DataFrame]:
     return dtm, _materialised(model)
 
 
-def _summary(t: Tables, dtm: DataFrame, model: DataFrame) -> DataFrame:
+def _summary(dtm: DataFrame, model: DataFrame, k: int) -> DataFrame:
     phi = T.phi(model)
-    return Q.topic_summary(T.theta(model), phi, T.gamma(model), Q.topic_coherence(dtm, phi))
+    return Q.topic_summary(T.theta(model), phi, T.gamma(model), Q.topic_coherence(dtm, phi), k)
 
 
 def _modelled(t: Tables) -> tuple[DataFrame, DataFrame]:
-    return _modelled_of(t, *_seed(t))
+    return _modelled_of(t, *_seed(t), t.n_programmes)
 
 
-def _modelled_of(t: Tables, dtm: DataFrame, model: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The fact table and the topic summary of a model."""
-    k = T.n_topics(model)
+def _modelled_of(t: Tables, dtm: DataFrame, model: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The fact table and the topic summary of a model with ``k`` topics."""
     ranked = T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), k))
-    summary = _summary(t, dtm, model)
+    summary = _summary(dtm, model, k)
     named = R.named_topics(summary, t.topic_names, k)
     facts = _written(R.modelled_comments(ranked, t.clean, named, t.declarations),
                      job_dir(t.spark, "modelled_comments"), "facts", k)
@@ -326,8 +330,9 @@ def topic_terms(spark, tables_dir):
 
 def predict_dot(spark, tables_dir):
     """Topic shares of each document by the dot method with the model's gamma."""
-    dtm, model = _seed(Tables(spark, tables_dir))
-    k = T.n_topics(model)
+    t = Tables(spark, tables_dir)
+    dtm, model = _seed(t)
+    k = t.n_programmes
     return _written(T.predict_dot(dtm, T.gamma(model), k), job_dir(spark, "predict_dot"), "predictions", k)
 
 
@@ -338,8 +343,9 @@ def doc_topic_rank(spark, tables_dir):
 
 def topic_words_per_doc(spark, tables_dir):
     """Explaining words of each document's top three topics."""
-    dtm, model = _seed(Tables(spark, tables_dir))
-    k = T.n_topics(model)
+    t = Tables(spark, tables_dir)
+    dtm, model = _seed(t)
+    k = t.n_programmes
     words = T.topic_words_per_doc(dtm, T.doc_topic_rank(T.predict_dot(dtm, T.gamma(model), k)), T.phi(model))
     return _written(words, job_dir(spark, "topic_words_per_doc"), "explaining_words", k)
 
@@ -352,14 +358,16 @@ def topic_coherence(spark, tables_dir):
 
 def topic_r2(spark, tables_dir):
     """Share of the document-term counts explained by the topic model."""
-    dtm, model = _seed(Tables(spark, tables_dir))
-    return Q.topic_r2(dtm, T.theta(model), T.phi(model), T.n_topics(model))
+    t = Tables(spark, tables_dir)
+    dtm, model = _seed(t)
+    return Q.topic_r2(dtm, T.theta(model), T.phi(model), t.n_programmes)
 
 
 def topic_loglik(spark, tables_dir):
     """Log-likelihood and perplexity of the counts under the topic model."""
-    dtm, model = _seed(Tables(spark, tables_dir))
-    return Q.topic_loglik(dtm, T.theta(model), T.phi(model), T.n_topics(model))
+    t = Tables(spark, tables_dir)
+    dtm, model = _seed(t)
+    return Q.topic_loglik(dtm, T.theta(model), T.phi(model), t.n_programmes)
 
 
 def topic_hellinger(spark, tables_dir):
@@ -378,14 +386,14 @@ def topic_summary(spark, tables_dir):
     """One row per topic: label, prevalence, coherence and top terms."""
     t = Tables(spark, tables_dir)
     dtm, model = _seed(t)
-    return _summary(t, dtm, model)
+    return _summary(dtm, model, t.n_programmes)
 
 
 def typical_comments(spark, tables_dir):
     """The comments most typical of each topic (top sixty by share, ties kept)."""
     t = Tables(spark, tables_dir)
     dtm, model = _seed(t)
-    return T.typical_comments(T.predict_dot(dtm, T.gamma(model), T.n_topics(model)), t.clean)
+    return T.typical_comments(T.predict_dot(dtm, T.gamma(model), t.n_programmes), t.clean)
 
 
 # --- dashboard tables ---------------------------------------------------------------------
@@ -394,7 +402,7 @@ def named_topics(spark, tables_dir):
     """Topics with their hand-written names, descriptions and groups."""
     t = Tables(spark, tables_dir)
     dtm, model = _seed(t)
-    return R.named_topics(_summary(t, dtm, model), t.topic_names, T.n_topics(model))
+    return R.named_topics(_summary(dtm, model, t.n_programmes), t.topic_names, t.n_programmes)
 
 
 def topic_group_rollup(spark, tables_dir):
@@ -412,11 +420,11 @@ def dashboard_facts(spark, tables_dir):
     service label. Written by number of topics."""
     t = Tables(spark, tables_dir)
     dtm, model = _seed(t)
-    modelled, _ = _modelled_of(t, dtm, model)
+    modelled, _ = _modelled_of(t, dtm, model, t.n_programmes)
     ranked = modelled.select("doc_id", "topic", "probability", "topic_n")
     words = T.topic_words_per_doc(dtm, ranked, T.phi(model))
     facts = R.dashboard_facts(modelled, words, t.clean, t.declarations)
-    return _written(facts, job_dir(spark, "dashboard_facts"), "facts", T.n_topics(model))
+    return _written(facts, job_dir(spark, "dashboard_facts"), "facts", t.n_programmes)
 
 
 def topics_by_dimension(spark, tables_dir):

@@ -144,3 +144,14 @@ def test_theme_prevalence(spark):
                                 "topic int, term string, probability double")
     got = {r.year: tuple(r)[2:] for r in R.theme_prevalence(facts, phi).collect()}
     assert got == {2019: (1, 2, 50.0, "g, f, a, b, c"), None: (1, 1, 100.0, "g, f, a, b, c")}
+
+
+def test_topic_coherence_by_hand(spark):
+    """Made-up documents: a in 4 of 5, b in 2 of them, c alone in one, d nowhere with a."""
+    held = {1: "ab", 2: "ab", 3: "a", 4: "ad", 5: "c"}
+    dtm = spark.createDataFrame([(d, t, 2) for d, terms in held.items() for t in terms], "doc_id long, term string, n long")
+    phi = spark.createDataFrame([(1, "b", 0.3), (1, "a", 0.3), (1, "c", 0.2), (1, "d", 0.1), (2, "c", 1.0), (3, "d", 0.5),
+                                 (3, "a", 0.5)], "topic int, term string, probability double")
+    got = {r.topic: r.coherence for r in Q.topic_coherence(dtm, phi, 3).collect()}
+    # Topic 1 has a, b, c in this order: 2/4 - 2/5, 0/4 - 1/5, 0/2 - 1/5. Topic 3 has a, d: 1/4 - 1/5.
+    assert got == {1: pytest.approx((0.1 - 0.2 - 0.2) / 3), 3: pytest.approx(0.05)}
