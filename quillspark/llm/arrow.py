@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 
+def give_back() -> None:
+    """Return freed memory to the system. Python workers wait for their next task beside the Java
+    process, and what they keep counts against the executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
+def thrifty(fn: Callable) -> Callable:
+    """``fn``, which maps batches to batches, with its freed memory given back at the end of the task."""
+    @functools.wraps(fn)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fn(batches)
+        give_back()
+    return run
+
+
 def with_columns(df: DataFrame, fields: list[StructField],
                  fn: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, list]]],
                  keep: list[str] | None = None) -> DataFrame:
@@ -31,7 +51,7 @@ def with_columns(df: DataFrame, fields: list[StructField],
                                                         else a for a in arrays],
                                              names=schema.names)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(thrifty(run), schema)
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:

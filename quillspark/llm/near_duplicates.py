@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
-from quillspark.llm.arrow import text_slices, with_columns
+from quillspark.llm.arrow import give_back, text_slices, with_columns
 from quillspark.llm.graph import components
 from quillspark.llm.storage import stored
 from quillspark.llm.words import combine, mix, word_hashes
@@ -176,6 +176,7 @@ def _linked(members: DataFrame, data: str, near: Callable[[pa.ListArray], Callab
         found = [(a + i, a + j) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())
                  for i, j in spanning_links(b - a, near(values.slice(a, b - a)))]
         pairs = keys[np.array(found, np.int64).reshape(-1, 2)]
+        give_back()
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return spread.groupBy("task").applyInArrow(search, "a long, b long")

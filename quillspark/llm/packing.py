@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
+from quillspark.llm.arrow import thrifty
 from quillspark.llm.tokens import encoder, read_vocabulary
 
 #: Tokens that a task packs together: more leave less room unused, fewer need less memory.
@@ -200,4 +201,4 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
         if keys:
             yield from block(keys, sizes, ids, sequences)[1]
 
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    return docs.select(id_col, text_col).mapInArrow(thrifty(run), schema)

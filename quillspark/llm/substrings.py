@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from quillspark.llm.arrow import ragged, text_slices, with_columns
+from quillspark.llm.arrow import give_back, ragged, text_slices, thrifty, with_columns
 from quillspark.llm.storage import stored
 from quillspark.llm.words import combine, mix, text_buffer, word_hashes, word_spans
 
@@ -29,7 +29,7 @@ ROUNDS = 3
 REACH = 2**ROUNDS
 #: Words from a symbol's start that give it its name in the comparison.
 CONTEXT = 12
-SHARD_BYTES, CHUNK_WORDS, SLICE_BYTES = 256 << 20, 1_000_000, 2 << 20
+SHARD_BYTES, CHUNK_WORDS, SLICE_BYTES = 32 << 20, 1_000_000, 2 << 20
 ROWS = ("shard int, symbols binary, docs binary, starts binary, counts binary, names binary, "
         "more_names binary, again binary")
 NOWHERE = np.uint64(2**64 - 1)
@@ -122,6 +122,7 @@ def _repeated(shard: pa.Table) -> pa.Table:
     docs, places = docs[order], places[order].astype(np.int32)
     begin = np.flatnonzero(np.concatenate((np.ones(min(1, len(docs)), bool), docs[1:] != docs[:-1])))
     lists = pa.ListArray.from_arrays(pa.array(np.append(begin, len(docs)).astype(np.int32)), pa.array(places))
+    give_back()
     return pa.table({"_key": docs[begin], "_places": lists})
 
 
@@ -141,12 +142,12 @@ def _repeated_windows(texts: DataFrame, size: int) -> DataFrame:
                 held.append((keys[text], at - first[text], symbols, names))
                 n += len(at)
                 if n >= CHUNK_WORDS:
-                    yield _chunk_rows(*map(np.concatenate, zip(*held)), shards)
-                    held, n = [], 0
+                    columns, held, n = [np.concatenate(c) for c in zip(*held)], [], 0
+                    yield _chunk_rows(*columns, shards)
         if n:
             yield _chunk_rows(*map(np.concatenate, zip(*held)), shards)
 
-    return (texts.mapInArrow(pack, ROWS).groupBy("shard")
+    return (texts.mapInArrow(thrifty(pack), ROWS).groupBy("shard")
             .applyInArrow(_repeated, "_key long, _places array<int>")
             .groupBy("_key").agg(F.flatten(F.collect_list("_places")).alias("_places")))
 
