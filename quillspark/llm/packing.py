@@ -10,11 +10,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from quillspark.llm.arrow import thrifty
+from quillspark.llm.arrow import give_back, thrifty
 from quillspark.llm.tokens import encoder, read_vocabulary
 
 #: Tokens that a task packs together: more leave less room unused, fewer need less memory.
 BLOCK_TOKENS = 12_000_000
+#: Bytes of text that are encoded at once; their ids take several times as much.
+ENCODE_BYTES = 2 << 20
 ISLANDS, POPULATION, EPOCHS, CHILDREN = 3, 4, 4, 6
 
 
@@ -187,7 +189,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
         keys, sizes, ids, held = [], [], [], 0
         for batch in batches:
             key, row = batch.column(0), 0
-            for counts, found in encoder(shared.value).batches(batch.column(1), ids=True):
+            for counts, found in encoder(shared.value).batches(batch.column(1), True, ENCODE_BYTES):
                 keys.append(key.slice(row, len(counts)))
                 row += len(counts)
                 sizes.append(counts + 1)
@@ -198,6 +200,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
                     yield from rows
                     sequences += used
                     keys, sizes, ids, held = [], [], [], 0
+        give_back()
         if keys:
             yield from block(keys, sizes, ids, sequences)[1]
 

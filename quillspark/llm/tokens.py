@@ -86,11 +86,12 @@ class Encoder:
         store = np.concatenate([ids, np.fromiter(chain.from_iterable(own), np.uint32)])
         return counts, store[ragged(begins, sizes)]
 
-    def batches(self, texts: pa.Array, ids: bool) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    def batches(self, texts: pa.Array, ids: bool,
+                max_bytes: int = BATCH_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
         """Token counts of the texts in turn, and their ids one after the other if asked for.
-        Null texts are empty. A batch holds about ``BATCH_BYTES`` of text."""
+        Null texts are empty. A batch holds about ``max_bytes`` of text."""
         texts = pc.fill_null(texts, "")
-        for start, end in text_slices(texts, BATCH_BYTES):
+        for start, end in text_slices(texts, max_bytes):
             yield self._batch(texts.slice(start, end - start), ids)
 
 
