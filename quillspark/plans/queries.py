@@ -19,6 +19,7 @@ from quillspark.operators import comments as C
 from quillspark.operators import compliance as P
 from quillspark.operators import features as X
 from quillspark.operators import matrix as M
+from quillspark.operators import phrases as H
 from quillspark.operators import quality as Q
 from quillspark.operators import reports as R
 from quillspark.operators import similarity as S
@@ -199,6 +200,12 @@ def boilerplate_review(spark, tables_dir):
     return C.boilerplate_review(t.docs, t.boilerplate)
 
 
+def boilerplate_candidates(spark, tables_dir):
+    """Phrases that many teams share and no boilerplate pattern catches yet, for the hand-kept lists."""
+    t = Tables(spark, tables_dir)
+    return H.shared_phrases(H.unmatched_comments(t.docs, t.boilerplate))
+
+
 def comment_sample(spark, tables_dir):
     """A reproducible sample of clean risk comments for reading."""
     return C.comment_sample(Tables(spark, tables_dir).clean)
