@@ -1,11 +1,16 @@
 """From raw documents to packed training sequences.
 
 ``run(spark, tables_dir)`` applies the stages to the table ``documents``, each to all that the one
-before it kept. Every stage but the last returns the columns of ``documents``.
+before it kept. Every stage but the last returns the columns of ``documents``; further columns go through
+unchanged, whatever their names. Null texts count as empty, and the quality rules drop empty texts. Of
+repeated rows one stays.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +24,29 @@ from quillspark.llm.substrings import remove_repeated
 from quillspark.sources.tables import read_table
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_further_columns(stage: Stage) -> Stage:
+    """``stage`` with columns other than ``COLUMNS`` under neutral names, so that none meets one of an
+    operator's own."""
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        names = {c: f"further{i}" for i, c in enumerate(c for c in docs.columns if c not in COLUMNS)}
+        result = stage(spark, docs.withColumnsRenamed(names), tables_dir)
+        return result.withColumnsRenamed({neutral: c for c, neutral in names.items()})
+    return run
+
+
+@keeps_further_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep: long enough, not repetitive, of usual perplexity."""
     return judge(docs).filter("kept").select(*docs.columns)
 
 
+@keeps_further_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its 5-word shingles: that with the smallest id.
     Of repeated rows one stays."""
@@ -33,6 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
             .select(*docs.columns))
 
 
+@keeps_further_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of 50 or more words that occur elsewhere too. Texts without
     such passages stay as they are; n_chars follows the text."""
@@ -42,6 +66,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
             .select(*docs.columns))
 
 
+@keeps_further_columns
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, or up to three times."""
     mixed = mix_sources(docs, keep=docs.columns)

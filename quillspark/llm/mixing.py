@@ -66,12 +66,13 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list], list[float]] = cycle_we
     taken until the source has its words; a few documents of fitting size close the gap.
 
     Returns ``keep`` columns (the id by default), size, source_size, target, copies and taken
-    (copies times size). Random numbers come from the id and the text, so reruns agree and equal
+    (copies times size); these replace kept columns of their names. Random numbers come from the id and the text, so reruns agree and equal
     rows are taken alike. Texts that are null or have no words have size 0 and no copies. What
     comes to the driver is a few numbers per source, bounded like the list of weights.
     """
     spark = docs.sparkSession
-    kept = [id_col] if keep is None else keep
+    results = ("size", "source_size", "target", "copies", "taken")
+    kept = [c for c in ([id_col] if keep is None else keep) if c not in results]
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11)
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(docs.select(

@@ -186,7 +186,7 @@ def remove_repeated(docs: DataFrame, window_words: int = 50, id_col: str = "doc_
         raise ValueError(f"windows need at least {CONTEXT + 2 * REACH} words")
     docs = docs.withColumns({"_key": F.xxhash64(id_col, text_col), "_text": F.col(text_col)})
     found = stored(_repeated_windows(docs.select("_key", "_text"), window_words), "repeated-windows")
-    kept = [c for c in docs.columns if c[0] != "_"] if keep is None else keep
+    kept = [c for c in docs.columns if c not in ("_key", "_text")] if keep is None else keep
 
     def run(batches):
         for batch in batches:

@@ -33,6 +33,18 @@ def test_each_stage_acts_on_its_input(spark):
     assert copies[0] > copies[1] > copies[2] and mixed[0].__fields__ == docs.columns
 
 
+def test_further_columns_go_through(spark):
+    names = ["size", "copies", "kept", "n_words", "n_removed", "_note", "_kept", "_text_key", "component_id"]
+    rows = [(i, " ".join(prose(i, 80)), "en", "s", 0, *[f"{n} {i}" for n in names]) for i in range(8)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {n} string" for n in names))
+    for _, stage in pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == [*[c.split()[0] for c in SCHEMA.split(", ")], *names]
+    found = docs.collect()
+    assert found and all(r[n] == f"{n} {r.doc_id}" for r in found for n in names)
+    assert pipeline.STAGES[-1][1](spark, docs, "").count() == len(found)
+
+
 def test_run_on_tables(spark, small_dir):
     packed = pipeline.run(spark, small_dir)
     held = packed.groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
