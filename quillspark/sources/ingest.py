@@ -10,6 +10,7 @@ unchanged.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,9 @@ RECORD = r'(?:[^"\n]++|"[^"]*+")++'
 FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
-def read_exports(exports: DataFrame) -> DataFrame:
-    """Declarations in a table of CSV files (encoding, content), with the fixed schema.
+def read_exports(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Declarations in a table of CSV files (encoding, content), with the fixed schema. ``keep`` names
+    columns of the files to add, with each record's place in its file as ``line``.
 
     The first record of a file is its header. A field that is NA, quoted or not, is null. An empty one
     is null in columns of numbers and times and an empty text elsewhere. A value that does not fit
@@ -64,10 +66,11 @@ def read_exports(exports: DataFrame) -> DataFrame:
     """
     text = F.when(F.col("encoding") == "latin1", F.decode("content", "ISO-8859-1")).otherwise(
         F.decode("content", "UTF-8"))
-    records = exports.select(F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)))
-                             .alias("_line", "_record")).filter("_line > 0")
+    records = exports.select(*keep, F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)))
+                             .alias("line", "_record")).filter("line > 0 AND _record != '\r'")
     line = F.concat(F.lit(","), F.regexp_replace("_record", r"\r$", ""))
-    fields = records.select(F.regexp_extract_all(line, F.lit(FIELD), F.lit(1)).alias("_f"))
+    kept = [*keep, "line"] if keep else []
+    fields = records.select(*kept, F.regexp_extract_all(line, F.lit(FIELD), F.lit(1)).alias("_f"))
 
     def value(i: int, field: StructField) -> Column:
         raw = F.get("_f", F.lit(i))
@@ -75,7 +78,7 @@ def read_exports(exports: DataFrame) -> DataFrame:
                                                       F.lit('""'), F.lit('"'))).otherwise(raw)
         return F.when(plain != "NA", plain).try_cast(field.dataType).alias(field.name)
 
-    return fields.select(*[value(i, f) for i, f in enumerate(DECLARATIONS)])
+    return fields.select(*kept, *[value(i, f) for i, f in enumerate(DECLARATIONS)])
 
 
 def run_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
