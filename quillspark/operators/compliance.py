@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import md5_order_key, word_count
@@ -70,10 +70,18 @@ def class_word_counts(labelled: DataFrame, stop_words: DataFrame) -> DataFrame:
             .groupBy("compliance", "word").agg(F.count(F.lit(1)).alias("y")))
 
 
+def weighted_log_odds(y: Column, yw: Column, ni: Column, n: Column) -> Column:
+    """Log odds of a word with the informative prior a = yw, A = N, in units of their deviation:
+    d = ln((y+a)/(ni+A-y-a)) - ln((yw+a)/(N+A-yw-a)); z = d / sqrt(1/(y+a) + 1/(yw+a)). Null if there is no
+    other word. ``y`` and ``yw`` are a word's uses in the class and in all, ``ni`` and ``n`` those of all words.
+    """
+    d = F.log((y + yw) / (ni + n - y - yw)) - F.log((yw + yw) / (n + n - yw - yw))
+    return F.when(yw < n, d / F.sqrt(1 / (y + yw) + 1 / (yw + yw)))
+
+
 def log_odds(labelled: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Weighted log odds of each word per class with the informative prior a = yw, A = N.
+    """Weighted log odds of each word per class.
 
-    d = ln((y+a)/(ni+A-y-a)) - ln((yw+a)/(N+A-yw-a)); z = d / sqrt(1/(y+a) + 1/(yw+a)).
     Class totals are a bounded table (one row per class); word totals a window over the
     classes of one word.
     """
@@ -83,13 +91,8 @@ def log_odds(labelled: DataFrame, stop_words: DataFrame) -> DataFrame:
     n_all = F.lit(float(total))
     rows = (y.withColumn("yw", F.sum("y").over(Window.partitionBy("word")))
             .join(F.broadcast(classes), "compliance"))
-    a = F.col("yw")
-    single = F.col("yw") >= n_all
-    d = (F.log((F.col("y") + a) / (F.col("ni") + n_all - F.col("y") - a))
-         - F.log((F.col("yw") + a) / (n_all + n_all - F.col("yw") - a)))
-    z = d / F.sqrt(1 / (F.col("y") + a) + 1 / (F.col("yw") + a))
-    return rows.select("compliance", "word", F.col("y").alias("n"),
-                       F.when(single, F.lit(None).cast("double")).otherwise(z).alias("log_odds"))
+    z = weighted_log_odds(F.col("y"), F.col("yw"), F.col("ni"), n_all)
+    return rows.select("compliance", "word", F.col("y").alias("n"), z.alias("log_odds"))
 
 
 def log_odds_top(odds: DataFrame, k: int = 30) -> DataFrame:

@@ -25,6 +25,7 @@ from quillspark.operators import reports as R
 from quillspark.operators import similarity as S
 from quillspark.operators import tokens as K
 from quillspark.operators import topics as T
+from quillspark.operators import trends as E
 from quillspark.sources import ingest as I
 from quillspark.session import job_dir, shared_dir
 from quillspark.sources.tables import read_table
@@ -300,6 +301,12 @@ def theme_matrix_of(t: Tables, clean: DataFrame) -> DataFrame:
     return M.theme_matrix(clean, t.stop_words, t.place_names, service_words)
 
 
+def emerging_terms(spark, tables_dir):
+    """New risks that fixed topics miss: terms that set a year's comments apart from all earlier ones."""
+    t = Tables(spark, tables_dir)
+    return E.emerging_terms(t.dtm, t.clean)
+
+
 def theme_matrix(spark, tables_dir):
     """Single-word matrix of the strictly cleaned comments, without words of service names."""
     t = Tables(spark, tables_dir)
@@ -566,6 +573,11 @@ def compliance_report(spark, tables_dir):
     return P.compliance_report(I.valid_declarations(Tables(spark, tables_dir).declarations))
 
 
+def compliance_revisions(spark, tables_dir):
+    """How each year's compliance rate moved as late and corrected declarations came in."""
+    return E.compliance_revisions(I.valid_declarations(Tables(spark, tables_dir).declarations))
+
+
 # --- text features ----------------------------------------------------------------------------
 
 def text_features(spark, tables_dir):
