@@ -8,16 +8,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from quillspark.llm.arrow import give_back, thrifty
+from quillspark.llm.storage import stored
 from quillspark.llm.tokens import encoder, read_vocabulary
 
-#: Tokens that a task packs together: more leave less room unused, fewer need less memory.
-BLOCK_TOKENS = 12_000_000
+#: Tokens and pieces that are packed together: more leave less room unused, fewer need less memory.
+BLOCK_TOKENS, BLOCK_PIECES = 12_000_000, 1_000_000
+#: Most tasks that a round of packing is spread over; each takes many blocks in a large collection.
+MAX_TASKS = 10_000
 #: Bytes of text that are encoded at once; their ids take several times as much.
 ENCODE_BYTES = 2 << 20
 ISLANDS, POPULATION, EPOCHS, CHILDREN = 3, 4, 4, 6
+#: Documents that the children of an epoch hold together, at least: small blocks get more children.
+EPOCH_DOCUMENTS = 5_000
+#: Largest shares of its length by which a document may move in the order of best fit.
+NOISE = (0, 0.1, 0.5)
 
 
 def best_fit(lengths: np.ndarray, order: np.ndarray, bins: np.ndarray, room: list[int],
@@ -59,6 +67,12 @@ class Packing:
         fill = 1 - room / capacity
         self.rank = (len(room), -float(fill @ fill))
 
+    @classmethod
+    def read(cls, bins: bytes, lengths: np.ndarray, capacity: int) -> Packing:
+        """The packing whose ``bins`` were written as 32-bit numbers."""
+        bins = np.frombuffer(bins, np.int32).astype(np.int64)
+        return cls(bins, capacity - np.bincount(bins, lengths).astype(np.int64), capacity)
+
 
 def _first(lengths: np.ndarray, capacity: int, rng: np.random.Generator, noise: float) -> Packing:
     """Best fit by falling length, each length changed at random by up to ``noise`` of it."""
@@ -88,38 +102,35 @@ def crossover(a: Packing, b: Packing, lengths: np.ndarray, capacity: int,
     bins[injected] = (np.cumsum(chosen) - 1)[b.bins[injected]] + int((~opened).sum())
     room = [*a.room[~opened].tolist(), *b.room[chosen].tolist()]
     displaced = np.flatnonzero(~stay & ~injected)
-    best_fit(lengths, displaced[np.argsort(-lengths[displaced], kind="stable")], bins, room, capacity)
+    order = np.argsort(-lengths[displaced] * (1 - rng.choice(NOISE) * rng.random(len(displaced))), kind="stable")
+    best_fit(lengths, displaced[order], bins, room, capacity)
     return Packing(bins, np.array(room), capacity)
 
 
-def evolve(lengths: np.ndarray, capacity: int, seed: int = 0) -> Packing:
-    """A packing of documents of the given lengths (1 to ``capacity``) into few bins.
+def least_bins(lengths: np.ndarray, capacity: int) -> int:
+    """No packing has fewer bins than this."""
+    return -(-int(lengths.sum()) // capacity)
+
 
-    Islands evolve apart from each other; after each epoch the best packing of an island replaces
-    the worst one of the next. The search ends early once no packing can have fewer bins.
+def evolve(lengths: np.ndarray, capacity: int, population: list[Packing],
+           rng: np.random.Generator) -> list[Packing]:
+    """An island's next ``POPULATION`` packings, best first.
+
+    Missing packings are made by best fit in a slightly changed order. Each child replaces the worst
+    packing. The search ends early once no packing can have fewer bins.
     """
-    rng = np.random.default_rng(seed)
-    least = -(-int(lengths.sum()) // capacity)
-    best = _first(lengths, capacity, rng, 0)
-    if len(best.room) <= least:
-        return best
-    islands = [[best] + [_first(lengths, capacity, rng, 0.1) for _ in range(POPULATION - 1)]
-               for _ in range(ISLANDS)]
-    for _ in range(EPOCHS):
-        for island in islands:
-            for _ in range(CHILDREN):
-                a, b = rng.choice(POPULATION, 2, replace=False)
-                island.append(crossover(island[a], island[b], lengths, capacity, rng))
-                island.sort(key=lambda p: p.rank)
-                island.pop()
-        elite = [island[0] for island in islands]
-        for i, island in enumerate(islands):
-            island[-1] = elite[i - 1]
-            island.sort(key=lambda p: p.rank)
-        best = min(elite, key=lambda p: p.rank)
-        if len(best.room) <= least:
+    least = least_bins(lengths, capacity)
+    population = population + [_first(lengths, capacity, rng, rng.choice(NOISE[1:]))
+                               for _ in range(POPULATION - len(population))]
+    population.sort(key=lambda p: p.rank)
+    for _ in range(max(CHILDREN, EPOCH_DOCUMENTS // max(1, len(lengths)))):
+        if len(population[0].room) <= least:
             break
-    return best
+        a, b = rng.choice(POPULATION, 2, replace=False)
+        population.append(crossover(population[a], population[b], lengths, capacity, rng))
+        population.sort(key=lambda p: p.rank)
+        population.pop()
+    return population
 
 
 def cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -133,75 +144,124 @@ def cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return doc, number, start, np.where(number > 0, capacity, first[doc])
 
 
-def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sequence of each piece, its offset there, and the number of sequences."""
-    sequence = np.empty(len(lengths), np.int64)
-    short = np.flatnonzero(lengths < capacity)
-    used = 0
-    if len(short):
-        packing = evolve(lengths[short], capacity)
-        sequence[short] = packing.bins
-        used = len(packing.room)
-    full = np.flatnonzero(lengths == capacity)
-    sequence[full] = used + np.arange(len(full))
-    order = np.argsort(sequence, kind="stable")
-    ends = np.cumsum(lengths[order])
-    begins = np.flatnonzero(np.diff(sequence[order], prepend=-1))
-    before = (ends - lengths[order])[begins]
-    offset = np.empty(len(lengths), np.int64)
-    offset[order] = ends - lengths[order] - np.repeat(before, np.diff(begins, append=len(order)))
-    return sequence, offset, used + len(full)
-
+def offsets(bins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Place of each piece in its bin, without gaps."""
+    order = np.argsort(bins, kind="stable")
+    before = np.cumsum(lengths[order]) - lengths[order]
+    begins = np.flatnonzero(np.diff(bins[order], prepend=-1))
+    out = np.empty(len(lengths), np.int64)
+    out[order] = before - np.repeat(before[begins], np.diff(begins, append=len(order)))
+    return out
 
-def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_id: int = 2,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Training sequences of at most ``capacity`` tokens, as one row for each piece of a document.
 
-    A document is its text's token ids and ``end_id``; a null or empty text is ``end_id`` alone.
-    Each task packs the documents of its own partition in blocks of about ``BLOCK_TOKENS``, so no
-    text moves between machines and a lost task is simply run again. Repeated rows are packed as
-    often as they occur. Columns: ``id_col``, piece (from 0), start (the document's tokens before
-    it), length, token_ids (little-endian unsigned 32-bit numbers), sequence_id, offset (of the
-    piece in its sequence; a sequence has no gaps).
-    """
+def encode_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int, id_col: str,
+                  text_col: str) -> DataFrame:
+    """The pieces of all documents with their token ids and a number of their own, ``_key``. The
+    numbers hold once the rows are written."""
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     schema = StructType([
         StructField(id_col, docs.schema[id_col].dataType), StructField("piece", IntegerType()),
         StructField("start", LongType()), StructField("length", LongType()),
-        StructField("token_ids", BinaryType()), StructField("sequence_id", LongType()),
-        StructField("offset", LongType())])
-
-    def block(keys: list[pa.Array], sizes: list[np.ndarray], ids: list[np.ndarray],
-              first: int) -> tuple[int, Iterator[pa.RecordBatch]]:
-        doc, number, start, length = cut(np.concatenate(sizes), capacity)
-        sequence, offset, used = place(length, capacity)
-        ends = np.concatenate(([0], np.cumsum(length) * 4)).astype(np.int32)
-        tokens = pa.Array.from_buffers(pa.binary(), len(length),
-                                       [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(ids))])
-        rows = pa.RecordBatch.from_arrays(
-            [pa.concat_arrays(keys).take(pa.array(doc)), pa.array(number.astype(np.int32)),
-             pa.array(start), pa.array(length), tokens, pa.array(sequence + first),
-             pa.array(offset)], names=schema.names)
-        return used, (rows.slice(i, 4096) for i in range(0, len(rows), 4096))
+        StructField("token_ids", BinaryType()), StructField("_key", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = TaskContext.get().partitionId() << 40
-        keys, sizes, ids, held = [], [], [], 0
+        next_key = TaskContext.get().partitionId() << 40
         for batch in batches:
-            key, row = batch.column(0), 0
+            row = 0
             for counts, found in encoder(shared.value).batches(batch.column(1), True, ENCODE_BYTES):
-                keys.append(key.slice(row, len(counts)))
+                ids = np.insert(found, np.cumsum(counts), end_id).astype("<u4")
+                doc, number, start, length = cut(counts + 1, capacity)
+                ends = np.concatenate(([0], np.cumsum(length) * 4)).astype(np.int32)
+                tokens = pa.Array.from_buffers(pa.binary(), len(length),
+                                               [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(doc + row)), pa.array(number.astype(np.int32)),
+                     pa.array(start), pa.array(length), tokens,
+                     pa.array(next_key + np.arange(len(doc)))], names=schema.names)
                 row += len(counts)
-                sizes.append(counts + 1)
-                ids.append(np.insert(found, np.cumsum(counts), end_id).astype("<u4"))
-                held += len(ids[-1])
-                if held >= BLOCK_TOKENS:
-                    used, rows = block(keys, sizes, ids, sequences)
-                    yield from rows
-                    sequences += used
-                    keys, sizes, ids, held = [], [], [], 0
-        give_back()
-        if keys:
-            yield from block(keys, sizes, ids, sequences)[1]
+                next_key += len(doc)
 
     return docs.select(id_col, text_col).mapInArrow(thrifty(run), schema)
+
+
+def pack_lengths(pieces: DataFrame, capacity: int) -> DataFrame:
+    """A sequence and an offset for each of ``pieces`` (_key, length below ``capacity``).
+
+    Blocks are drawn by hash from the whole table, so each has the table's mix of lengths. A block
+    starts with one packing by best fit. Where that may have too many sequences, islands evolve
+    packings of their own, each in a task: between rounds the best packing of an island replaces the
+    worst one of the next. Only keys, lengths and bins move between machines.
+    """
+    total = pieces.agg(F.sum("length").alias("tokens"), F.count(F.lit(1)).alias("n")).first()
+    n_blocks = max(1, -(-(total.tokens or 0) // BLOCK_TOKENS), -(-total.n // BLOCK_PIECES))
+    n_tasks = min(n_blocks, MAX_TASKS)
+    packings = "block long, island int, place int, excess long, lengths binary, bins binary"
+
+    def rows(block: int, island: int, lengths: np.ndarray, found: list[Packing]) -> dict[str, list]:
+        least, n = least_bins(lengths, capacity), len(found)
+        return {"block": [block] * n, "island": pa.array([island] * n, pa.int32()),
+                "place": pa.array(range(n), pa.int32()), "excess": [len(p.room) - least for p in found],
+                "lengths": [lengths.astype(np.int32).tobytes()] * n,
+                "bins": [p.bins.astype(np.int32).tobytes() for p in found]}
+
+    def read(table: pa.Table) -> tuple[np.ndarray, list[Packing]]:
+        lengths = np.frombuffer(table["lengths"][0].as_py(), np.int32).astype(np.int64)
+        return lengths, [Packing.read(b.as_py(), lengths, capacity) for b in table["bins"]]
+
+    def begin(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("_key")
+        lengths = table["length"].to_numpy()
+        first = _first(lengths, capacity, np.random.default_rng(0), 0)
+        return pa.table({**rows(key[0].as_py(), 0, lengths, [first]),
+                         "keys": [table["_key"].to_numpy().tobytes()]})
+
+    def live(epoch: int):
+        def run(key: tuple, table: pa.Table) -> pa.Table:
+            block, island = (k.as_py() for k in key)
+            lengths, population = read(table)
+            population.sort(key=lambda p: p.rank)
+            found = evolve(lengths, capacity, population, np.random.default_rng([block, island, epoch]))
+            return pa.table(rows(block, island, lengths, found))
+        return run
+
+    def finish(key: tuple, table: pa.Table) -> pa.Table:
+        lengths, found = read(table)
+        best = min(found, key=lambda p: p.rank)
+        keys = np.frombuffer(table["keys"].drop_null()[0].as_py(), np.int64)
+        give_back()
+        return pa.table({"_key": keys, "sequence_id": (key[0].as_py() << 32) + best.bins,
+                         "offset": offsets(best.bins, lengths)})
+
+    blocks = stored(pieces.withColumn("block", F.pmod(F.xxhash64("_key"), F.lit(n_blocks)))
+                    .repartition(n_tasks, "block").groupBy("block")
+                    .applyInArrow(begin, packings + ", keys binary"), "packing-blocks")
+    islands = (blocks.filter("excess > 0").drop("keys")
+               .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))))
+    for epoch in range(EPOCHS):
+        if islands.groupBy("block").agg(F.min("excess").alias("excess")).filter("excess > 0").isEmpty():
+            break
+        if epoch:
+            elite = islands.filter("place = 0").withColumn("island", (F.col("island") + 1) % ISLANDS)
+            islands = islands.filter(F.col("place") < POPULATION - 1).unionByName(elite)
+        islands = stored(islands.repartition(n_tasks * ISLANDS, "block", "island").groupBy("block", "island")
+                         .applyInArrow(live(epoch), packings), "packing-islands")
+    return (blocks.unionByName(islands.filter("place = 0"), allowMissingColumns=True)
+            .repartition(n_tasks, "block").groupBy("block")
+            .applyInArrow(finish, "_key long, sequence_id long, offset long"))
+
+
+def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_id: int = 2,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Training sequences of at most ``capacity`` tokens, as one row for each piece of a document.
+
+    A document is its text's token ids and ``end_id``; a null or empty text is ``end_id`` alone.
+    Documents are packed with others from the whole table, however it is laid out. Repeated rows are
+    packed as often as they occur. Columns: ``id_col``, piece (from 0), start (the document's tokens
+    before it), length, token_ids (little-endian unsigned 32-bit numbers), sequence_id, offset (of the
+    piece in its sequence; a sequence has no gaps).
+    """
+    pieces = stored(encode_pieces(docs, vocabulary_path, capacity, end_id, id_col, text_col), "pieces")
+    placed = pack_lengths(pieces.filter(F.col("length") < capacity).select("_key", "length"), capacity)
+    return (pieces.join(placed, "_key", "left")
+            .withColumn("sequence_id", F.coalesce("sequence_id", -1 - F.col("_key")))  # full by itself
+            .withColumn("offset", F.coalesce("offset", F.lit(0).cast("long"))).drop("_key"))

@@ -21,7 +21,45 @@ def test_evolution_is_no_worse_than_best_fit():
     rng = np.random.default_rng(2)
     for lengths in (rng.integers(20, 70, 200), rng.integers(1, 100, 50), np.array([100])):
         plain = packing._first(lengths, 100, rng, 0)
-        assert len(packing.evolve(lengths, 100).room) <= len(plain.room)
+        assert len(packing.evolve(lengths, 100, [plain], rng)[0].room) <= len(plain.room)
+
+
+def fewest(lengths, capacity):
+    """Bins of the best packing, by trying every bin for every document."""
+    best = len(lengths)
+
+    def put(i, room):
+        nonlocal best
+        if len(room) >= best:
+            return
+        if i == len(lengths):
+            best = len(room)
+            return
+        for b in range(len(room)):
+            if room[b] >= lengths[i]:
+                put(i + 1, [*room[:b], room[b] - lengths[i], *room[b + 1:]])
+        put(i + 1, [*room, capacity - lengths[i]])
+
+    put(0, [])
+    return best
+
+
+def lengths_table(spark, lengths, parts=1):
+    rows = [(i, int(n)) for i, n in enumerate(lengths)]
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "_key long, length long")
+
+
+def test_few_documents_are_packed_as_well_as_by_trying_all_ways(spark):
+    # Best fit by falling length alone needs a bin too many for the first two.
+    for lengths in ([42, 43, 26, 28, 36, 48, 28, 47, 44, 24], [29, 28, 32, 54, 31, 21, 18, 15, 36, 31], [60, 50, 40]):
+        placed = packing.pack_lengths(lengths_table(spark, lengths), 100).toPandas()
+        held = placed.assign(length=np.array(lengths)[placed._key]).groupby("sequence_id").length.sum()
+        assert len(placed) == len(lengths) and held.max() <= 100 and len(held) == fewest(lengths, 100)
+
+
+def test_documents_of_different_partitions_share_sequences(spark):
+    placed = packing.pack_lengths(lengths_table(spark, [600] * 300 + [400] * 300, 2), 1024)
+    assert placed.select("sequence_id").distinct().count() == 300
 
 
 def test_pieces_give_the_documents_back(spark):
