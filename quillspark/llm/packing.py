@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -251,16 +251,21 @@ def pack_lengths(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_id: int = 2,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text",
+                   digest: Callable[[str], Column] | None = None) -> DataFrame:
     """Training sequences of at most ``capacity`` tokens, as one row for each piece of a document.
 
     A document is its text's token ids and ``end_id``; a null or empty text is ``end_id`` alone.
     Documents are packed with others from the whole table, however it is laid out. Repeated rows are
     packed as often as they occur. Columns: ``id_col``, piece (from 0), start (the document's tokens
     before it), length, token_ids (little-endian unsigned 32-bit numbers), sequence_id, offset (of the
-    piece in its sequence; a sequence has no gaps).
+    piece in its sequence; a sequence has no gaps). A plan of the sequences needs no ids: with ``digest``,
+    token_ids holds that function of them, and the ids themselves are neither written nor moved.
     """
-    pieces = stored(encode_pieces(docs, vocabulary_path, capacity, end_id, id_col, text_col), "pieces")
+    pieces = encode_pieces(docs, vocabulary_path, capacity, end_id, id_col, text_col)
+    if digest:
+        pieces = pieces.withColumn("token_ids", digest("token_ids"))
+    pieces = stored(pieces, "pieces")
     placed = pack_lengths(pieces.filter(F.col("length") < capacity).select("_key", "length"), capacity)
     return (pieces.join(placed, "_key", "left")
             .withColumn("sequence_id", F.coalesce("sequence_id", -1 - F.col("_key")))  # full by itself

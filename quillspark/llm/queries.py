@@ -43,9 +43,9 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of each piece of a document in sequences of 1024 tokens, with a digest of its ids."""
-    packed = pack_documents(read_table(spark, tables_dir, "documents"), vocabulary())
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), vocabulary(), digest=F.crc32)
     return packed.select("doc_id", "piece", "start", "length",
-                         F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+                         F.col("token_ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import os
+import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quillspark.llm import packing
@@ -78,4 +80,6 @@ def test_pieces_give_the_documents_back(spark):
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *np.cumsum(sequence.length)[:-1]]
         assert sequence.length.sum() <= 64
+    digests = packing.pack_documents(docs, PATH, capacity=64, digest=F.crc32).toPandas()
+    assert sorted(digests.token_ids) == sorted(zlib.crc32(ids) for ids in pieces.token_ids)
     assert packing.pack_documents(docs.limit(0), PATH).count() == 0
