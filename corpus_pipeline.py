@@ -75,8 +75,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 1024 tokens."""
-    return pack_documents(docs, vocabulary())
+    """Token ids of all documents, as 16-bit numbers, placed in sequences of 1024 tokens."""
+    return pack_documents(docs, vocabulary(), id_bytes=2)
 
 
 STAGES = [

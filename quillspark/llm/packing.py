@@ -155,7 +155,7 @@ def offsets(bins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def encode_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int, id_col: str,
-                  text_col: str) -> DataFrame:
+                  text_col: str, id_bytes: int) -> DataFrame:
     """The pieces of all documents with their token ids and a number of their own, ``_key``. The
     numbers hold once the rows are written."""
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
@@ -169,9 +169,12 @@ def encode_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id:
         for batch in batches:
             row = 0
             for counts, found in encoder(shared.value).batches(batch.column(1), True, ENCODE_BYTES):
-                ids = np.insert(found, np.cumsum(counts), end_id).astype("<u4")
+                ids = np.insert(found, np.cumsum(counts), end_id)
+                if len(ids) and int(ids.max()) >> 8 * id_bytes:
+                    raise ValueError(f"token id {ids.max()} does not fit into {id_bytes} bytes")
+                ids = ids.astype(f"<u{id_bytes}")
                 doc, number, start, length = cut(counts + 1, capacity)
-                ends = np.concatenate(([0], np.cumsum(length) * 4)).astype(np.int32)
+                ends = np.concatenate(([0], np.cumsum(length) * id_bytes)).astype(np.int32)
                 tokens = pa.Array.from_buffers(pa.binary(), len(length),
                                                [None, pa.py_buffer(ends), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
@@ -252,17 +255,17 @@ def pack_lengths(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_id: int = 2,
                    id_col: str = "doc_id", text_col: str = "text",
-                   digest: Callable[[str], Column] | None = None) -> DataFrame:
+                   digest: Callable[[str], Column] | None = None, id_bytes: int = 4) -> DataFrame:
     """Training sequences of at most ``capacity`` tokens, as one row for each piece of a document.
 
     A document is its text's token ids and ``end_id``; a null or empty text is ``end_id`` alone.
     Documents are packed with others from the whole table, however it is laid out. Repeated rows are
     packed as often as they occur. Columns: ``id_col``, piece (from 0), start (the document's tokens
-    before it), length, token_ids (little-endian unsigned 32-bit numbers), sequence_id, offset (of the
-    piece in its sequence; a sequence has no gaps). A plan of the sequences needs no ids: with ``digest``,
+    before it), length, token_ids (little-endian unsigned numbers of ``id_bytes`` bytes: 2 halve what is
+    written and moved, for vocabularies of up to 65,536 tokens), sequence_id, offset (of the piece in its sequence; a sequence has no gaps). A plan of the sequences needs no ids: with ``digest``,
     token_ids holds that function of them, and the ids themselves are neither written nor moved.
     """
-    pieces = encode_pieces(docs, vocabulary_path, capacity, end_id, id_col, text_col)
+    pieces = encode_pieces(docs, vocabulary_path, capacity, end_id, id_col, text_col, id_bytes)
     if digest:
         pieces = pieces.withColumn("token_ids", digest("token_ids"))
     pieces = stored(pieces, "pieces")

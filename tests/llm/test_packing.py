@@ -82,4 +82,7 @@ def test_pieces_give_the_documents_back(spark):
         assert sequence.length.sum() <= 64
     digests = packing.pack_documents(docs, PATH, capacity=64, digest=F.crc32).toPandas()
     assert sorted(digests.token_ids) == sorted(zlib.crc32(ids) for ids in pieces.token_ids)
+    short = packing.pack_documents(docs, PATH, capacity=64, id_bytes=2).toPandas()
+    wide = [np.frombuffer(ids, "<u2").astype("<u4").tobytes() for ids in short.token_ids]
+    assert sorted(wide) == sorted(pieces.token_ids)
     assert packing.pack_documents(docs.limit(0), PATH).count() == 0
