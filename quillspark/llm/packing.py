@@ -262,8 +262,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024,
     Documents are packed with others from the whole table, however it is laid out. Repeated rows are
     packed as often as they occur. Columns: ``id_col``, piece (from 0), start (the document's tokens
     before it), length, token_ids (little-endian unsigned numbers of ``id_bytes`` bytes: 2 halve what is
-    written and moved, for vocabularies of up to 65,536 tokens), sequence_id, offset (of the piece in its sequence; a sequence has no gaps). A plan of the sequences needs no ids: with ``digest``,
-    token_ids holds that function of them, and the ids themselves are neither written nor moved.
+    written and moved, for vocabularies of up to 65,536 tokens), sequence_id, offset (of the piece in its
+    sequence; a sequence has no gaps). A plan of the sequences needs no ids: with ``digest``, token_ids
+    holds that function of them, and the ids themselves are neither written nor moved.
     """
     pieces = encode_pieces(docs, vocabulary_path, capacity, end_id, id_col, text_col, id_bytes)
     if digest:
