@@ -20,6 +20,7 @@ from quillspark.operators import compliance as P
 from quillspark.operators import features as X
 from quillspark.operators import matrix as M
 from quillspark.operators import phrases as H
+from quillspark.operators import places as L
 from quillspark.operators import quality as Q
 from quillspark.operators import reports as R
 from quillspark.operators import similarity as S
@@ -640,3 +641,9 @@ def approx_distinct_teams(spark, tables_dir):
 def approx_word_count_quantiles(spark, tables_dir):
     """Approximate median and 90th percentile of comment word counts per service."""
     return C.approx_word_count_quantiles(Tables(spark, tables_dir).docs)
+
+
+def place_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the clean risk comments mention each listed place, and in how many documents."""
+    t = Tables(spark, tables_dir)
+    return L.place_mentions(t.clean, t.place_names)
