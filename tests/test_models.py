@@ -113,6 +113,35 @@ def test_fit_does_not_depend_on_row_layout(spark):
     assert (abs(fits[0] - fits[1]) < 1e-6).all()
 
 
+def test_documents_of_a_fit_are_spread_over_tasks(spark):
+    dtm = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), F.col("id") % 9).alias("term"), F.lit(1).alias("n"))
+    assert count_vectors(dtm, number_terms(dtm)).rdd.getNumPartitions() == 12
+
+
+def test_models_fitted_together_equal_those_fitted_alone(spark):
+    dtm = _dtm(spark)
+    docs = count_vectors(dtm, number_terms(dtm)).cache()
+    settings = [{"k": k, "doc_prior": 0.1, "word_prior": 0.05, "seed": 3} for k in (2, 3)]
+    together = lda.fit_all(docs, settings, 23)
+    for s, model in zip(settings, together):
+        alone = lda.fit(docs, max_iter=23, **s)
+        assert model.terms == pytest.approx(alone.terms, abs=1e-6)
+        assert model.doc_prior.sum() == pytest.approx(0.1 * s["k"])
+
+
+def test_fit_finds_the_themes(spark):
+    dtm = _dtm(spark)
+    numbers = number_terms(dtm)
+    docs = count_vectors(dtm, numbers).cache()
+    model = lda.fit(docs, 2, 0.1, 0.05, 7, 50)
+    best = {}
+    for r in lda.best_terms(model, numbers, 3).collect():
+        best.setdefault(r.topic, set()).add(r.term)
+    assert sorted(map(sorted, best.values())) == [["delay", "queue", "wait"], ["nurse", "rota", "staff"]]
+    shares = {(r.doc_id, r.topic): r.probability for r in lda.theta_rows(model, docs).collect()}
+    assert max(shares[1, 1], shares[1, 2]) > 0.9 and (shares[1, 1] > 0.5) != (shares[3, 1] > 0.5)
+
+
 def test_word_vectors(spark):
     texts = [(i, text) for i, text in enumerate([*DOCS.values()] * 3 + ["rare wait"])]
     clean = spark.createDataFrame(texts, "doc_id long, comment string")
