@@ -3,6 +3,7 @@ classifier output form and reproducible word vectors."""
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,3 +160,24 @@ def test_context_counts_by_hand(spark):
     tokens = spark.createDataFrame([(["a", "b", "a"],), (["a"],), ([],)], "tokens array<string>")
     got = {(r.word, r.context): r.n for r in V.context_counts(tokens, 2).collect()}
     assert got == {("a", "b"): 2, ("b", "a"): 2, ("a", "a"): 2}
+
+
+def test_block_groups_documents_and_terms_by_their_number_of_cells(spark):
+    dtm = _dtm(spark)
+    block = lda.Block.of(count_vectors(dtm, number_terms(dtm)).collect())
+    for starts in (block.starts, block.term_starts):
+        sizes = np.diff(starts).tolist()
+        assert sizes == sorted(sizes)
+        ranges = list(lda._pieces(starts))
+        assert [i for a, b in ranges for i in range(a, b)] == list(range(len(sizes)))
+        assert len(ranges) == len(set(sizes))
+    k = 3
+    held, prior = np.zeros((len(block.ids), k), np.float32), np.array([0.1, 0.2, 0.3], np.float32)
+    terms = np.random.default_rng(5).random((len(block.seen), k), np.float32)
+    now, shares, ratio = lda.share_out(block, held, terms, prior)
+    # Every cell's count is shared out by P(topic | document, term).
+    cells = terms[block.terms] * shares[block.docs]
+    cells *= (block.counts / cells.sum(axis=1))[:, None]
+    by = lambda places, n: np.array([cells[places == i].sum(axis=0) for i in range(n)])
+    assert now == pytest.approx(by(block.docs, len(block.ids)), abs=1e-5)
+    assert lda.term_counts(block, shares, ratio, terms) == pytest.approx(by(block.terms, len(block.seen)), abs=1e-5)
