@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from quillspark.operators import compliance as P
 from quillspark.operators import features as X
@@ -189,3 +190,11 @@ def test_frequent_words_go_with_ties_but_for_kept_ones(spark):
     counts = spark.createDataFrame([(1, "a", 5), (1, "b", 4), (1, "c", 4), (2, "d", 3)], "doc_id long, word string, n long")
     keep = spark.createDataFrame([("a ", "keep")], "word string, list_name string")
     assert rows(K.frequent_words(counts, keep, 2), "word") == [("b", 4, 2), ("c", 4, 2)]
+
+
+def test_tasks_that_count_terms_follow_the_number_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(K, "TASK_DOCS", 100)
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.array(F.lit("a"), F.lit("b"), F.lit("a")).alias("tokens"))
+    counts = K.count_terms(docs, "tokens")
+    assert counts.rdd.getNumPartitions() == 21
+    assert {(r.word, r.n): r["count"] for r in counts.groupBy("word", "n").count().collect()} == {("a", 2): 2000, ("b", 1): 2000}
