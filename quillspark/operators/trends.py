@@ -16,11 +16,13 @@ def emerging_terms(dtm: DataFrame, clean: DataFrame, k: int = 30) -> DataFrame:
     Terms are compared by weighted log odds between the year and the years before it; only those more usual
     than before are returned, with their uses this year (n) and earlier, this year's documents and the first
     year with the term. The first year has no rows, documents without a valid date take no part, and
-    later years don't change earlier rows. A term's years are few rows, which one window compares.
+    later years don't change earlier rows. A term's years are few rows, which one window compares. The matrix
+    has one row per document and term, so its rows are the documents of a term.
     """
-    years = clean.select("doc_id", publish_year("publish_on").alias("year")).filter("year IS NOT NULL")
+    years = (clean.groupBy("doc_id", publish_year("publish_on").alias("year")).agg(F.count("*").alias("_rows"))
+             .filter("year IS NOT NULL"))
     uses = (dtm.join(years, "doc_id").groupBy("year", "term")
-            .agg(F.sum("n").alias("n"), F.count_distinct("doc_id").alias("n_documents")))
+            .agg(F.sum(F.col("n") * F.col("_rows")).alias("n"), F.count("*").alias("n_documents")))
     by_year = Window.orderBy("year")  # one row per year
     totals = (uses.groupBy("year").agg(F.sum("n").alias("_words"))
               .select("year", "_words", F.sum("_words").over(by_year).alias("_all"), F.row_number().over(by_year).alias("_i")))

@@ -26,6 +26,15 @@ def test_emerging_terms_by_hand(spark):
                    (2019, "wait"): (1, 7, 1, 2016, pytest.approx(odds(1, 8, 1, 13)), 1)}
 
 
+def test_emerging_terms_count_documents_without_gathering_them(spark, capsys):
+    clean = spark.createDataFrame([(1, "01/04/2016"), (2, "01/04/2018"), (2, "01/04/2018")], "doc_id long, publish_on string")
+    dtm = spark.createDataFrame([(1, "wait", 6), (2, "wait", 1), (2, "virus", 2)], "doc_id long, term string, n long")
+    found = trends.emerging_terms(dtm, clean)
+    assert [tuple(r)[:6] for r in found.collect()] == [(2018, "virus", 4, 0, 1, 2018)]
+    found.explain("extended")
+    assert "count(distinct" not in capsys.readouterr().out.lower()
+
+
 def test_revisions_equal_rebuilding_every_state(spark):
     rng = random.Random(8)
     rows = []
